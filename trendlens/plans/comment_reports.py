@@ -555,8 +555,11 @@ def video_categories_latest(videos: DataFrame, categories: DataFrame) -> DataFra
     return latest.join(names, "category_id", "left").select("video_id", "category_name")
 
 
-_LABELLED_DISTINCT_SQL = _sql("""
-d AS (SELECT DISTINCT video_id, author_display_name, published_at, text_display FROM video_comment),
+def labelled_sql(source: str) -> str:
+    """DuckDB CTEs ending in ``lab``: the rows of ``source`` (a SELECT with the
+    comment columns) with lexicon ``score``, ``sentiment`` and ``emotion``."""
+    return _sql("""
+d AS (SOURCE),
 c AS (SELECT row_number() OVER () AS rid, *, {CLEAN} AS clean_text FROM d),
 w AS (SELECT rid, {WORDS} AS ws FROM c),
 m AS (SELECT rid, CASE WHEN len(ws) > 512 THEN ws[1:256] ELSE ws END AS ws FROM w),
@@ -565,13 +568,18 @@ s AS (SELECT u.rid, sum(t.weight) AS score FROM u JOIN sentiment_term t ON lower
 et AS (SELECT u.rid, e.label, sum(e.weight) AS total FROM u JOIN emotion_term e ON lower(u.word) = lower(e.term) GROUP BY 1, 2),
 eb AS (SELECT rid, label, total, row_number() OVER (PARTITION BY rid ORDER BY total DESC, label) AS rn FROM et),
 lab AS (
-  SELECT c.video_id, c.author_display_name, c.published_at, c.text_display,
+  SELECT c.* EXCLUDE (rid, clean_text),
          CASE WHEN c.text_display IS NULL THEN NULL ELSE coalesce(s.score, 0) END AS score,
          CASE WHEN c.text_display IS NULL THEN NULL WHEN coalesce(s.score, 0) > 0 THEN 'Positive'
               WHEN coalesce(s.score, 0) < 0 THEN 'Negative' ELSE 'Neutral' END AS sentiment,
          CASE WHEN c.text_display IS NULL THEN NULL WHEN eb.total > 0 THEN eb.label ELSE 'Neutral' END AS emotion
   FROM c LEFT JOIN s ON c.rid = s.rid LEFT JOIN eb ON c.rid = eb.rid AND eb.rn = 1
-)""")
+)""").replace("SOURCE", source)
+
+
+_LABELLED_DISTINCT_SQL = labelled_sql(
+    "SELECT DISTINCT video_id, author_display_name, published_at, text_display FROM video_comment"
+)
 
 SENTIMENT_BY_CATEGORY_SQL = "WITH " + _LABELLED_DISTINCT_SQL + """,
 lv AS (SELECT video_id, category_id FROM (
