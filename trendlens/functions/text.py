@@ -18,6 +18,15 @@ WS_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 WS = f"[{WS_CLASS}]"
 NON_WS_RUN = f"[^{WS_CLASS}]+"
 EDGE_WS = rf"\A{WS}+|{WS}+\z"
+# The same 29 white-space code points as a plain string, for btrim: the ASCII
+# controls, space, NEL, no-break space, ogham space mark, the spaces
+# U+2000-U+200A, line and paragraph separators, narrow no-break space, medium
+# mathematical space and the ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Anything shaped like a markup tag: '<', one or more characters other than
 # '>', then the next '>'.
@@ -49,7 +58,7 @@ def clean_text(text: Column) -> Column:
     """
     no_tags = F.regexp_replace(text, TAG, "")
     no_refs = F.regexp_replace(no_tags, DECIMAL_REF, "")
-    trimmed = F.regexp_replace(no_refs, EDGE_WS, "")
+    trimmed = F.btrim(no_refs, F.lit(WS_CHARS))
     return F.coalesce(trimmed, F.lit(""))
 
 

@@ -14,16 +14,30 @@ summed per text, then joined back; that path shuffles but has no size limit.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.text import capitalize, clean_text, model_words
+from trendlens.functions.text import MODEL_INPUT_WORDS, SUMMARY_GATE_WORDS, capitalize, clean_text, words
 from trendlens.operators.joins import collect_bounded
 
 MAP_MAX_TERMS = 10_000
 SENTIMENTS = ("Positive", "Negative", "Neutral")
 NEUTRAL = "Neutral"
 _TEXT = "_lexicon_text"
+_WORDS = "_lexicon_words"
+
+
+def _with_model_words(df: DataFrame, text_col: str) -> DataFrame:
+    """Adds the model's words of the cleaned text as their own column, so the
+    cleaning regexes run once per row however often the words are used."""
+    ws = F.col(_WORDS)
+    # Lower-casing the whole text first equals lower-casing each word, and
+    # runs once per row instead of once per word.
+    return df.withColumn(_WORDS, words(F.lower(clean_text(F.col(text_col))))).withColumn(
+        _WORDS, F.when(F.size(ws) > SUMMARY_GATE_WORDS, F.slice(ws, 1, MODEL_INPUT_WORDS)).otherwise(ws)
+    )
 
 
 def sentiment_weights(terms: DataFrame) -> DataFrame:
@@ -62,15 +76,18 @@ def with_sentiment(
     text = F.col(text_col)
     if rows is not None:
         lookup = _literal_map([r["key"] for r in rows], [int(r["weight"] or 0) for r in rows], "long")
-        hits = F.transform(model_words(clean_text(text)), lambda w: F.try_element_at(lookup, F.lower(w)))
+        hits = F.transform(F.col(_WORDS), lambda w: F.try_element_at(lookup, w))
         score = F.aggregate(hits, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("long")))
         score = F.when(text.isNotNull(), score)
-        return df.withColumn(score_col, score).withColumn(
-            label_col, F.when(text.isNotNull(), _label_of(F.col(score_col)))
+        return (
+            _with_model_words(df, text_col)
+            .withColumn(score_col, score)
+            .withColumn(label_col, F.when(text.isNotNull(), _label_of(F.col(score_col))))
+            .drop(_WORDS)
         )
     sums = (
         _text_words(df, text_col)
-        .join(weights, F.lower(F.col("_word")) == F.col("key"))
+        .join(weights, F.col("_word") == F.col("key"))
         .groupBy(_TEXT)
         .agg(F.sum("weight").alias("_sum"))
     )
@@ -111,19 +128,25 @@ def with_emotion(
         zeros = F.array_repeat(F.lit(0).cast("long"), len(labels))
         lookup = _literal_map(keys, vectors, f"array<long>")
         hits = F.filter(
-            F.transform(model_words(clean_text(text)), lambda w: F.try_element_at(lookup, F.lower(w))),
+            F.transform(F.col(_WORDS), lambda w: F.try_element_at(lookup, w)),
             lambda v: v.isNotNull(),
         )
-        totals = F.aggregate(hits, zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
+        totals = F.col("_totals")
         best = F.coalesce(F.array_max(totals), F.lit(0).cast("long"))
         winner = F.element_at(F.lit(labels or [""]), F.array_position(totals, best).cast("int"))
-        out = df.withColumn("_best", F.when(text.isNotNull(), best))
+        out = (
+            _with_model_words(df, text_col)
+            .withColumn("_totals", F.aggregate(hits, zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)))
+            .withColumn("_best", F.when(text.isNotNull(), best))
+            .withColumn("_winner", winner)
+            .drop(_WORDS, "_totals")
+        )
         out = out.withColumn(
             label_col,
             F.when(text.isNull(), F.lit(None).cast("string"))
-            .when(F.col("_best") > 0, winner)
+            .when(F.col("_best") > 0, F.col("_winner"))
             .otherwise(F.lit(NEUTRAL)),
-        )
+        ).drop("_winner")
     else:
         per_label = _first_label_of_max(df, text_col, weights)
         out = df.join(per_label, text == F.col(_TEXT), "left")
@@ -145,7 +168,7 @@ def _first_label_of_max(df: DataFrame, text_col: str, weights: DataFrame) -> Dat
 
     totals = (
         _text_words(df, text_col)
-        .join(weights, F.lower(F.col("_word")) == F.col("key"))
+        .join(weights, F.col("_word") == F.col("key"))
         .groupBy(_TEXT, "label")
         .agg(F.sum("weight").alias("_total"))
     )
@@ -158,14 +181,13 @@ def _first_label_of_max(df: DataFrame, text_col: str, weights: DataFrame) -> Dat
 
 
 def _text_words(df: DataFrame, text_col: str) -> DataFrame:
-    """Each distinct non-NULL text with one row per model word."""
+    """Each distinct non-NULL text with one row per lower-cased model word."""
     texts = df.select(F.col(text_col).alias(_TEXT)).where(F.col(_TEXT).isNotNull()).distinct()
-    return texts.select(_TEXT, F.explode(model_words(clean_text(F.col(_TEXT)))).alias("_word"))
+    return _with_model_words(texts, _TEXT).select(_TEXT, F.explode(_WORDS).alias("_word"))
 
 
 def _literal_map(keys: list, values: list, value_type: str) -> Column:
-    if not keys:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.map_from_arrays(
-        F.lit(keys).cast("array<string>"), F.lit(values).cast(f"array<{value_type}>")
-    )
+    """A map literal passed as one JSON string; ``from_json`` of a literal is
+    folded to a constant, so the plan carries the map once."""
+    text = json.dumps(dict(zip(keys, values)), ensure_ascii=False)
+    return F.from_json(F.lit(text), f"map<string,{value_type}>")
