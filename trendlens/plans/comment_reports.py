@@ -759,3 +759,31 @@ def run_partition_history_by_hour(spark: SparkSession, tables_dir: str, warehous
     path = sink.table_location(warehouse or warehouse_dir(spark), "video_comment_by_hour")
     return partition_history_by_hour(Tables(spark, tables_dir).comments, path)
 
+
+
+# --- near_duplicate_comments ----------------------------------------------
+
+def near_duplicate_comments(comments: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+    """Pairs of different normalized comment texts whose 3-word shingle sets
+    have Jaccard similarity of at least ``threshold``."""
+    from trendlens.operators.similarity import similar_pairs
+
+    norm = comments.where(F.col("text_display").isNotNull()).select(
+        normalized_text(F.col("text_display")).alias("norm_text")
+    ).distinct()
+    norm = norm.withColumn("words", F.split(F.col("norm_text"), " ")).where(
+        (F.col("norm_text") != "") & (F.size("words") >= min_words)
+    )
+    return similar_pairs(norm, "norm_text", "words", threshold)
+
+
+def run_near_duplicate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return near_duplicate_comments(Tables(spark, tables_dir).comments)
+
+
+# --- summarize_long_comments ----------------------------------------------
+
+def run_summarize_long_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.operators.summarize import summarize_long_comments
+
+    return summarize_long_comments(Tables(spark, tables_dir).comments)
