@@ -41,6 +41,16 @@ def summarize_words(text: str, limit: int = MODEL_INPUT_WORDS) -> str:
     return " ".join(" ".join(sentences[p].split()) for p in sorted(chosen))
 
 
+class ExtractiveSummarizer:
+    """``summarize_words`` in the shape of a supplied model (texts -> summaries)."""
+
+    def __init__(self, limit: int = MODEL_INPUT_WORDS) -> None:
+        self.limit = limit
+
+    def __call__(self, texts: list[str]) -> list[str]:
+        return [summarize_words(t, self.limit) for t in texts]
+
+
 @F.pandas_udf(StringType())
 def _summary_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else summarize_words(t))

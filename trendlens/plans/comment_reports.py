@@ -787,3 +787,45 @@ def run_summarize_long_comments(spark: SparkSession, tables_dir: str) -> DataFra
     from trendlens.operators.summarize import summarize_long_comments
 
     return summarize_long_comments(Tables(spark, tables_dir).comments)
+
+
+# --- score_with_supplied_model --------------------------------------------
+
+def score_with_models(comments: DataFrame, summarizer, sentiment_model, emotion_model) -> DataFrame:
+    """Label comments with supplied models on the executors.
+
+    The model text is the cleaned comment, summarized by ``summarizer`` when it
+    has more than 512 words; one summary serves both labels. Each label comes
+    with the error of a row whose scoring failed (its label is then NULL).
+    """
+    from trendlens.operators.scoring import scored
+
+    clean = clean_text(F.col("text_display"))
+    base = comments.select("video_id", "created_at", "text_display", clean.alias("_clean"), word_count(clean).alias("_n"))
+    long_only = F.when(F.col("_n") > SUMMARY_GATE_WORDS, F.col("_clean"))
+    summary = scored(long_only, summarizer)
+    with_text = base.withColumn("_summary", summary).withColumn(
+        "model_text",
+        F.when(F.col("text_display").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_n") > SUMMARY_GATE_WORDS, F.col("_summary.value"))
+        .otherwise(F.col("_clean")),
+    )
+    s = scored(F.col("model_text"), sentiment_model)
+    e = scored(F.col("model_text"), emotion_model)
+    return with_text.select(
+        "video_id", "created_at", "text_display", "model_text",
+        s["value"].alias("sentiment"), e["value"].alias("emotion"),
+        F.concat_ws("; ", F.col("_summary.error"), s["error"], e["error"]).alias("errors"),
+    ).withColumn("errors", F.when(F.col("errors") != "", F.col("errors")))
+
+
+def run_score_with_supplied_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every comment with the offline term-weight models shipped as
+    supplied models, and the extractive summarizer for long comments."""
+    from trendlens.operators.lexicon_models import Factory, emotion_model_factory, sentiment_model_factory
+    from trendlens.operators.summarize import ExtractiveSummarizer
+
+    t = Tables(spark, tables_dir)
+    return score_with_models(
+        t.comments, Factory(ExtractiveSummarizer()), sentiment_model_factory(t.sentiment_terms), emotion_model_factory(t.emotion_terms)
+    )
