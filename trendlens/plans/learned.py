@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +46,18 @@ def with_tokens(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn("tokens", F.concat(words(F.lower(clean)), stems))
 
 
+def _labels(target: str) -> list[str]:
+    return SENTIMENT_LABELS if target == "sentiment" else EMOTION_LABELS
+
+
 def _pipeline(target: str) -> Pipeline:
-    indexer = StringIndexer(inputCol="gold", outputCol="label", stringOrderType="alphabetAsc")
     if target == "sentiment":
         tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES)
         clf = NaiveBayes(smoothing=0.3, modelType="multinomial")
     else:
         tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True)
         clf = LogisticRegression(maxIter=100, regParam=0.02, family="multinomial")
-    return Pipeline(stages=[indexer, tf, clf])
+    return Pipeline(stages=[tf, clf])
 
 
 @dataclass
@@ -66,9 +69,12 @@ class TrainedClassifier:
 
 def train(labelled: DataFrame, target: str) -> TrainedClassifier:
     """Train on sample_id % 5 != 0; measure accuracy on sample_id % 5 == 0."""
-    allowed = SENTIMENT_LABELS if target == "sentiment" else EMOTION_LABELS
+    allowed = _labels(target)
     rows = labelled.select("sample_id", "text", tidy_label(F.col(target)).alias("gold")).where(F.col("gold").isin(*allowed))
-    rows = with_tokens(rows, "text").persist()
+    # Labels are indexed by their place in the fixed label list, so a label
+    # missing from the training rows still has its index.
+    index = (F.array_position(F.lit(allowed), F.col("gold")) - 1).cast("double")
+    rows = with_tokens(rows, "text").withColumn("label", index).persist()
     model = _pipeline(target).fit(rows.where(F.col("sample_id") % 5 != 0))
     held_out = model.transform(rows.where(F.col("sample_id") % 5 == 0))
     accuracy = held_out.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
@@ -80,9 +86,8 @@ def predict(trained: TrainedClassifier, comments: DataFrame) -> DataFrame:
     """One predicted label per distinct comment identity with non-NULL text."""
     distinct = comments.where(F.col("text_display").isNotNull()).select(*IDENTITY).distinct()
     scored = trained.model.transform(with_tokens(distinct, "text_display"))
-    labels = trained.model.stages[0].labels
-    named = IndexToString(inputCol="prediction", outputCol=trained.target, labels=labels).transform(scored)
-    return named.select(*IDENTITY, trained.target)
+    name = F.element_at(F.lit(_labels(trained.target)), F.col("prediction").cast("int") + 1)
+    return scored.select(*IDENTITY, name.alias(trained.target))
 
 
 def save(trained: TrainedClassifier, path: str) -> None:
