@@ -486,13 +486,30 @@ SELECT * FROM r WHERE rank <= 100
 
 
 def top_comment_words(comments: DataFrame, k: int = 100) -> DataFrame:
-    """The k most frequent lower-cased noun tokens over distinct comments."""
-    toks = distinct_comment_tokens(comments)
-    per_comment = toks.groupBy(*IDENTITY, "word").agg(F.count("*").alias("n"))
-    per_word = per_comment.groupBy("word").agg(
-        F.sum("n").cast("long").alias("occurrences"),
-        F.count("*").alias("comments"),
-        F.count_distinct("video_id").alias("videos"),
+    """The k most frequent lower-cased noun tokens over distinct comments.
+
+    Each distinct comment's tokens are exploded once, each tagged as an
+    occurrence and, for its first appearance in the comment, as a containing
+    comment; one aggregation per word then gives all three counts without
+    shuffling comment text per token.
+    """
+    from trendlens.functions.text import noun_tokens
+
+    d = comments.select(*IDENTITY).distinct()
+    toks = d.select("video_id", F.transform(noun_tokens(F.col("text_display")), lambda t: F.lower(t)).alias("toks"))
+    tagged = toks.select(
+        "video_id",
+        F.explode(
+            F.concat(
+                F.transform("toks", lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("first"))),
+                F.transform(F.array_distinct("toks"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("first"))),
+            )
+        ).alias("t"),
+    ).select("video_id", "t.word", "t.occ", "t.first")
+    per_word = tagged.groupBy("word").agg(
+        F.sum("occ").cast("long").alias("occurrences"),
+        F.sum("first").cast("long").alias("comments"),
+        F.count_distinct(F.when(F.col("first") == 1, F.col("video_id"))).alias("videos"),
     )
     return rank_at_most(per_word, "occurrences", k).select("word", "occurrences", "comments", "videos", "rank")
 
