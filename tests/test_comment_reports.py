@@ -1,5 +1,4 @@
 import re
-from datetime import datetime, timezone
 
 import pytest
 

@@ -1,13 +1,11 @@
 import os
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.time import hour_floor
 from trendlens.operators.comments import IDENTITY
-from trendlens.plans import marts
 from trendlens.plans.ingest import import_history
 from trendlens.plans.refresh import hourly_refresh
 from trendlens.sources import responses as rs

@@ -26,7 +26,7 @@ from trendlens.session import warehouse_dir
 from trendlens.sources.tables import SCHEMAS, Tables
 
 # DuckDB spelling of the white-space class and the cleaning steps, shared by the
-# reference SQL below.
+# DuckDB SQL below.
 _WS_SQL = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 _CLEAN_SQL = (
     "coalesce(regexp_replace(regexp_replace(regexp_replace(text_display, '<[^>]+>', '', 'g'), "

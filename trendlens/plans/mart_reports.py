@@ -16,7 +16,7 @@ from trendlens.session import run_clock, warehouse_dir
 from trendlens.sources.tables import Tables
 
 # The latest-hour comment mart, numbered and labelled, as DuckDB CTEs ending in
-# ``lab``; shared by the reference SQL of the reports below.
+# ``lab``; shared by the DuckDB SQL of the reports below.
 _LATEST_MART_SQL = labelled_sql("""
   SELECT video_id, text_display, author_display_name, like_count, published_at,
          row_number() OVER (PARTITION BY video_id ORDER BY published_at NULLS LAST, author_display_name NULLS LAST,
