@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.session import ensure_checkpoint_dir
+
 SHINGLE_WORDS = 3
 BANDS = 10
 ROWS_PER_BAND = 5
@@ -55,17 +57,24 @@ def similar_pairs(
     texts: DataFrame, text_col: str, words_col: str, threshold: float,
     bands: int = BANDS, rows: int = ROWS_PER_BAND,
 ) -> DataFrame:
-    """Pairs (text_a < text_b) of distinct texts with shingle Jaccard >= threshold."""
+    """Pairs (text_a < text_b) of distinct texts with shingle Jaccard >= threshold.
+
+    The shingled texts and their band keys are each used on both sides of a
+    join; both are checkpointed in the shared checkpoint folder so they are
+    computed once and the joins start from stored data.
+    """
+    ensure_checkpoint_dir(texts.sparkSession)
     docs = (
         texts.select(F.col(text_col).alias("text"), shingles(F.col(words_col)).alias("sh"))
         .where(F.size("sh") > 0)
         .withColumn("id", F.xxhash64("text"))
+        .checkpoint()
     )
     # The explode makes the shingle set a computed column of each band row, so
     # it is built once per text and not re-derived inside the hash lambdas.
     keys = docs.select("id", "sh", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")).select(
         "id", "band", F.xxhash64("band", band_minhash(F.col("sh"), F.col("band"), rows)).alias("bucket")
-    )
+    ).checkpoint()
     left = keys.select(F.col("id").alias("id_a"), "band", "bucket")
     right = keys.select(F.col("id").alias("id_b"), "band", "bucket")
     candidates = left.join(right, ["band", "bucket"]).where(F.col("id_a") != F.col("id_b")).select("id_a", "id_b").distinct()
