@@ -755,6 +755,8 @@ def run_sample_comments_stratified(spark: SparkSession, tables_dir: str, seed: i
 
 # --- partition_history_by_hour --------------------------------------------
 
+PARTITION_HISTORY_BY_HOUR_SQL = "SELECT *, date_trunc('hour', created_at) AS snapshot_hour FROM video_comment"
+
 HISTORY_BY_HOUR_SCHEMA = SCHEMAS["video_comment"] + ", snapshot_hour timestamp"
 
 
