@@ -7,9 +7,11 @@ every lexicon row whose term equals it ignoring case.
 Lexicons are dimension tables of a few hundred terms. When a lexicon has at
 most ``MAP_MAX_TERMS`` distinct lower-cased terms it is folded into a literal
 map, and each row is scored by map lookups inside a single narrow stage: no
-join and no shuffle of the comment table. A larger lexicon takes the other way:
-distinct texts are split into words, joined to the lexicon on the word and
-summed per text, then joined back; that path shuffles but has no size limit.
+join and no shuffle of the comment table. Spark looks keys up in a literal map
+by scanning them, so the bound is kept small. A larger lexicon takes the other
+way: distinct texts are split into words, hash-joined to the lexicon on the
+word and summed per text, then joined back; that path shuffles but has no size
+limit and costs one hash probe per word.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.text import MODEL_INPUT_WORDS, SUMMARY_GATE_WORDS, capitalize, clean_text, words
 from trendlens.operators.joins import collect_bounded
 
-MAP_MAX_TERMS = 10_000
+MAP_MAX_TERMS = 2_000
 SENTIMENTS = ("Positive", "Negative", "Neutral")
 NEUTRAL = "Neutral"
 _TEXT = "_lexicon_text"
