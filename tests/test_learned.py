@@ -7,7 +7,7 @@ from trendlens.sources.tables import Tables
 def test_learned_sentiment_beats_chance_and_covers_distinct_comments(spark, data_root, scratch):
     t = Tables(spark, f"{data_root}/sf0.1")
     trained = L.train(t.labelled, "sentiment")
-    assert trained.accuracy > 0.6
+    assert trained.accuracy >= 0.70
     L.save(trained, f"{scratch}/model")
     assert os.path.isdir(f"{scratch}/model") and os.path.isdir(f"{scratch}/model_metrics")
     small = Tables(spark, f"{data_root}/sf0.01").comments

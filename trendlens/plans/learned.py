@@ -2,10 +2,11 @@
 
 A text's features are hashed counts of its lower-cased words (from the cleaned
 text) and of its particle-stripped noun tokens, so Korean words match across
-particles. Sentiment uses multinomial Naive Bayes; emotion, with 28 classes and
+particles. Sentiment uses multinomial Naive Bayes whose smoothing is chosen by
+3-fold cross-validation on the training rows; emotion, with 28 classes and
 sparser evidence, a multinomial logistic regression on binary features. Both
 train on the labelled rows whose ``sample_id`` is not a multiple of five and
-report accuracy on the others. Training and prediction are distributed ML
+report accuracy on the others, which take no part in training or tuning. Training and prediction are distributed ML
 pipeline stages; the fitted pipeline and its held-out accuracy are saved.
 """
 
@@ -15,6 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +78,16 @@ def train(labelled: DataFrame, target: str) -> TrainedClassifier:
     # missing from the training rows still has its index.
     index = (F.array_position(F.lit(allowed), F.col("gold")) - 1).cast("double")
     rows = with_tokens(rows, "text").withColumn("label", index).persist()
-    model = _pipeline(target).fit(rows.where(F.col("sample_id") % 5 != 0))
+    training = rows.where(F.col("sample_id") % 5 != 0)
+    pipeline = _pipeline(target)
+    if target == "sentiment":
+        nb = pipeline.getStages()[-1]
+        grid = ParamGridBuilder().addGrid(nb.smoothing, [0.1, 0.2, 0.3, 0.5, 1.0]).build()
+        evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+        tuned = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, seed=5)
+        model = tuned.fit(training).bestModel
+    else:
+        model = pipeline.fit(training)
     held_out = model.transform(rows.where(F.col("sample_id") % 5 == 0))
     accuracy = held_out.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
     rows.unpersist()
