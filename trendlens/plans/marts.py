@@ -13,6 +13,7 @@ is shuffled, so a rebuild costs one hour of data however long the history grows.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +37,7 @@ COMMENT_ANALYSIS_COLUMNS = [
     "like_count", "published_at", "created_at", "updated_at",
 ]
 LABELLED_COLUMNS = COMMENT_ANALYSIS_COLUMNS + ["sentiment", "emotion"]
+log = logging.getLogger(__name__)
 WORD_TOKEN_COLUMNS = ["comment_word", "title_word", "created_at", "updated_at"]
 
 
@@ -146,7 +148,8 @@ def label_comments(
     t = Tables(spark, tables_dir)
     current = spark.read.parquet(sink.table_location(warehouse, "comment_analysis"))
     labelled = labelled_mart(current, t.sentiment_terms, t.emotion_terms, now)
-    sink.replace_via_stage(labelled, warehouse, "comment_analysis")
+    rows = sink.replace_via_stage(labelled, warehouse, "comment_analysis")
+    log.info("comment_analysis labelled: %d rows", rows)
     return spark.read.parquet(sink.table_location(warehouse, "comment_analysis"))
 
 
