@@ -76,3 +76,9 @@ def test_pagerank_matches_dense_power_iteration(spark, data_root, folder):
     for i, v in enumerate(videos):
         assert abs(got[v][0] - rank[i]) < 1e-9
         assert got[v][1] == int((w[i] > 0).sum())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_communities_match_sql(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    assert_matches(gr.video_communities(Tables(spark, tables_dir).comments), gr.VIDEO_COMMUNITIES_SQL, tables_dir)

@@ -69,3 +69,19 @@ s AS (SELECT p.a AS video_id, p.b AS related_video_id, p.shared::BIGINT AS share
 r AS (SELECT *, (row_number() OVER (PARTITION BY video_id ORDER BY jaccard DESC, shared DESC, related_video_id))::INTEGER AS rank FROM s)
 SELECT * FROM r WHERE rank <= 5
 """
+
+
+VIDEO_COMMUNITIES_SQL = """
+WITH RECURSIVE va AS (SELECT DISTINCT video_id, author_display_name AS author FROM video_comment
+                      WHERE author_display_name IS NOT NULL AND author_display_name <> ''),
+e AS (SELECT x.video_id AS s, y.video_id AS d FROM va x JOIN va y ON x.author = y.author AND x.video_id <> y.video_id
+      GROUP BY 1, 2 HAVING count(*) >= 3),
+nodes AS (SELECT DISTINCT video_id FROM video_comment),
+lab(node, comp) AS (
+  SELECT video_id, video_id FROM nodes
+  UNION
+  SELECT e.d, lab.comp FROM lab JOIN e ON e.s = lab.node
+),
+c AS (SELECT node, min(comp) AS comp FROM lab GROUP BY node)
+SELECT node AS video_id, comp AS component, (count(*) OVER (PARTITION BY comp))::BIGINT AS component_size FROM c
+"""
