@@ -134,3 +134,27 @@ def test_incremental_refresh_equals_hourly_refresh(spark, sf001, scratch):
     import_history(t.videos, t.comments, t.categories, h2)
     want = hourly_refresh(spark, t.responses, h2, f"{scratch}/w2", t.sentiment_terms, t.emotion_terms, NOW).video_metadata
     assert _rows(got) == _rows(want)
+
+
+def test_incremental_refresh_resumes_after_restart(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    staging = _split_files(spark, t.responses, f"{scratch}/all", "api_response")
+    land = f"{scratch}/land"
+    os.makedirs(land)
+    files = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    history = f"{scratch}/h"
+    import_history(t.videos, t.comments, t.categories, history)
+    ckpt, wh = f"{scratch}/ck", f"{scratch}/w"
+    # First run sees two of the three landed files; the third lands later.
+    for name in files[:2]:
+        os.link(f"{staging}/{name}", f"{land}/{name}")
+    incremental_refresh(spark, read_stream(spark, land, "api_response", 1), history, wh, ckpt, NOW)
+    os.link(f"{staging}/{files[2]}", f"{land}/{files[2]}")
+    incremental_refresh(spark, read_stream(spark, land, "api_response", 1), history, wh, ckpt, NOW)
+    rows_after = spark.read.parquet(f"{history}/video_comment").count()
+    got = incremental_refresh(spark, read_stream(spark, land, "api_response", 1), history, wh, ckpt, NOW)
+    assert spark.read.parquet(f"{history}/video_comment").count() == rows_after
+    h2 = f"{scratch}/h2"
+    import_history(t.videos, t.comments, t.categories, h2)
+    want = hourly_refresh(spark, t.responses, h2, f"{scratch}/w2", t.sentiment_terms, t.emotion_terms, NOW).video_metadata
+    assert _rows(got) == _rows(want)
