@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.time import hour_floor
 from trendlens.operators.comments import IDENTITY
+from trendlens.plans import marts
 from trendlens.plans.ingest import import_history
 from trendlens.plans.refresh import hourly_refresh
 from trendlens.sources import responses as rs
@@ -158,3 +159,14 @@ def test_incremental_refresh_resumes_after_restart(spark, sf001, scratch):
     import_history(t.videos, t.comments, t.categories, h2)
     want = hourly_refresh(spark, t.responses, h2, f"{scratch}/w2", t.sentiment_terms, t.emotion_terms, NOW).video_metadata
     assert _rows(got) == _rows(want)
+
+
+def test_incremental_refresh_without_new_input_still_gives_the_mart(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    land = f"{scratch}/empty"
+    os.makedirs(land)
+    history = f"{scratch}/h"
+    import_history(t.videos, t.comments, t.categories, history)
+    got = incremental_refresh(spark, read_stream(spark, land, "api_response"), history, f"{scratch}/w", f"{scratch}/ck", NOW)
+    want = marts.video_metadata_mart(t.videos, t.categories, NOW)
+    assert _rows(got) == _rows(want)

@@ -12,6 +12,7 @@ pipeline stages; the fitted pipeline and its held-out accuracy are saved.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -115,6 +116,7 @@ def learned_labels(spark: SparkSession, tables_dir: str, target: str, model_dir:
     t = Tables(spark, tables_dir)
     trained = train(t.labelled, target)
     save(trained, model_dir or f"{warehouse_dir(spark)}/models/learned_{target}")
+    logging.getLogger(__name__).info("learned_%s held-out accuracy: %.4f", target, trained.accuracy)
     return predict(trained, t.comments), trained.accuracy
 
 
