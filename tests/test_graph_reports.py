@@ -82,3 +82,12 @@ def test_pagerank_matches_dense_power_iteration(spark, data_root, folder):
 def test_communities_match_sql(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     assert_matches(gr.video_communities(Tables(spark, tables_dir).comments), gr.VIDEO_COMMUNITIES_SQL, tables_dir)
+
+
+def test_salting_heavy_authors_keeps_counts(spark, sf001):
+    from trendlens.operators.graph import shared_authors, video_authors
+
+    pairs = video_authors(Tables(spark, sf001).comments)
+    plain = sorted(map(tuple, shared_authors(pairs, heavy_videos=10**9).collect()))
+    salted = sorted(map(tuple, shared_authors(pairs, heavy_videos=1, salts=7).collect()))
+    assert plain == salted and plain

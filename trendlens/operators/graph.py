@@ -3,8 +3,11 @@
 Edges come from a self-join of distinct (video, author) pairs on the author,
 followed by a count per video pair. Pairs are only formed inside one author's
 videos, and the (video, author) pairs are deduplicated first, so an author
-contributes one pair per two videos however many comments they wrote. A prolific
-author is a skewed join key; adaptive execution splits that partition.
+contributes one pair per two videos however many comments they wrote. Authors
+on more than ``HEAVY_AUTHOR_VIDEOS`` videos are salted: their left rows take one
+of ``SALTS`` salts by video and their right rows are copied to every salt, so
+each of their video pairs is still formed exactly once, spread over ``SALTS``
+tasks instead of one.
 
 Iterative algorithms (connected components, PageRank) run as DataFrame loops.
 Each round is materialized with ``checkpoint()`` in the shared checkpoint
@@ -17,8 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.operators.joins import small_side
 from trendlens.session import ensure_checkpoint_dir
 
+HEAVY_AUTHOR_VIDEOS = 1_000
+SALTS = 32
+
 
 def video_authors(comments: DataFrame) -> DataFrame:
     """Distinct (video_id, author) pairs with a non-empty author name."""
@@ -26,12 +33,23 @@ def video_authors(comments: DataFrame) -> DataFrame:
     return named.select("video_id", F.col("author_display_name").alias("author")).distinct()
 
 
-def shared_authors(pairs: DataFrame) -> DataFrame:
+def shared_authors(pairs: DataFrame, heavy_videos: int = HEAVY_AUTHOR_VIDEOS, salts: int = SALTS) -> DataFrame:
     """(a, b, shared) for every video pair a < b with at least one shared author."""
-    left = pairs.select(F.col("video_id").alias("a"), "author")
-    right = pairs.select(F.col("video_id").alias("b"), "author")
+    heavy = (
+        pairs.groupBy("author").agg(F.count("*").alias("k")).where(F.col("k") > heavy_videos)
+        .select("author", F.lit(True).alias("heavy"))
+    )
+    marked = pairs.join(small_side(heavy), "author", "left").withColumn("heavy", F.coalesce("heavy", F.lit(False)))
+    left = marked.select(
+        F.col("video_id").alias("a"), "author",
+        F.when(F.col("heavy"), F.pmod(F.xxhash64("video_id"), F.lit(salts))).otherwise(F.lit(0)).cast("int").alias("salt"),
+    )
+    right = marked.select(
+        F.col("video_id").alias("b"), "author",
+        F.explode(F.when(F.col("heavy"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("salt"),
+    )
     return (
-        left.join(right, "author")
+        left.join(right, ["author", "salt"])
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
