@@ -134,3 +134,55 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         if stats["delta"] < tol:
             break
     return ranks.select("node", F.col("rank").alias("pagerank"), "degree")
+
+
+def pagerank_bipartite(
+    nodes: DataFrame, pairs: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 10_000
+) -> DataFrame:
+    """Weighted PageRank over videos linked by shared authors, without forming
+    video pairs in the rounds; (node, pagerank).
+
+    With w(u, v) the number of authors shared by u != v and W(u) = sum over u's
+    authors x of (|S_x| - 1), the mass v receives is
+    sum over its authors x of (R_x - rank(v) / W(v)), where
+    R_x = sum over x's videos u with W(u) > 0 of rank(u) / W(u). Each round is
+    therefore two aggregations over the (video, author) pairs, video to author
+    and author to video, instead of a pass over all video pairs.
+    """
+    spark = nodes.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(None).cast("double").alias("pagerank"))
+    va = pairs.select(F.col("video_id").alias("node"), "author").checkpoint()
+    sizes = va.groupBy("author").agg(F.count("*").alias("size"))
+    weights = va.join(sizes, "author").groupBy("node").agg(
+        F.sum(F.col("size") - 1).alias("w"), F.count("*").alias("authors")
+    )
+    info = nodes.join(weights, "node", "left").select(
+        "node", F.coalesce("w", F.lit(0)).cast("double").alias("w"), F.coalesce("authors", F.lit(0)).alias("authors")
+    ).checkpoint()
+    ranks = info.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    dangling = ranks.where(F.col("w") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    for _ in range(max_rounds):
+        share = F.when(F.col("w") > 0, F.col("rank") / F.col("w")).otherwise(F.lit(0.0))
+        per_author = va.join(ranks.select("node", share.alias("s")), "node").groupBy("author").agg(F.sum("s").alias("r"))
+        received = va.join(per_author, "author").groupBy("node").agg(F.sum("r").alias("got"))
+        inflow = F.coalesce(F.col("got"), F.lit(0.0)) - F.col("authors") * share
+        updated = (
+            ranks.join(received, "node", "left")
+            .select(
+                "node", "w", "authors", F.col("rank").alias("old"),
+                (F.lit((1 - damping) / n) + F.lit(damping) * (F.greatest(inflow, F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+            )
+            .checkpoint()
+        )
+        stats = updated.agg(
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("w") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
+        ).first()
+        ranks = updated.drop("old")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
+            break
+    return ranks.select("node", F.col("rank").alias("pagerank"))

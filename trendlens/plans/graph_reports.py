@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.operators.graph import connected_components, pagerank, shared_authors, video_authors
+from trendlens.operators.graph import connected_components, pagerank_bipartite, shared_authors, video_authors
 from trendlens.sources.tables import Tables
 
 
@@ -22,10 +22,19 @@ def video_communities(comments: DataFrame, min_shared: int = 3) -> DataFrame:
 
 
 def video_rank_shared_audience(comments: DataFrame) -> DataFrame:
-    """PageRank of videos over shared-commenter edges weighted by shared authors."""
-    edges = shared_authors(video_authors(comments)).withColumnRenamed("shared", "weight")
-    ranks = pagerank(_nodes(comments), edges)
-    return ranks.select(F.col("node").alias("video_id"), "pagerank", "degree")
+    """PageRank of videos over shared-commenter edges weighted by shared authors.
+
+    The rounds run on the (video, author) pairs; the video pairs are formed once,
+    only to count each video's neighbours.
+    """
+    pairs = video_authors(comments)
+    nodes = _nodes(comments)
+    ranks = pagerank_bipartite(nodes, pairs)
+    edges = shared_authors(pairs)
+    degree = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).groupBy("node").count()
+    return ranks.join(degree, "node", "left").select(
+        F.col("node").alias("video_id"), "pagerank", F.coalesce("count", F.lit(0)).cast("long").alias("degree")
+    )
 
 
 def related_videos(comments: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
