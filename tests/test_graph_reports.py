@@ -91,3 +91,17 @@ def test_salting_heavy_authors_keeps_counts(spark, sf001):
     plain = sorted(map(tuple, shared_authors(pairs, heavy_videos=10**9).collect()))
     salted = sorted(map(tuple, shared_authors(pairs, heavy_videos=1, salts=7).collect()))
     assert plain == salted and plain
+
+
+def test_edge_pagerank_equals_bipartite_pagerank(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from trendlens.operators.graph import pagerank, pagerank_bipartite, shared_authors, video_authors
+
+    comments = Tables(spark, sf001).comments
+    pairs = video_authors(comments)
+    nodes = comments.select(F.col("video_id").alias("node")).distinct()
+    by_edges = {r.node: r.pagerank for r in pagerank(nodes, shared_authors(pairs).withColumnRenamed("shared", "weight")).collect()}
+    by_pairs = {r.node: r.pagerank for r in pagerank_bipartite(nodes, pairs).collect()}
+    assert by_edges.keys() == by_pairs.keys()
+    assert all(abs(by_edges[k] - by_pairs[k]) < 1e-9 for k in by_edges)

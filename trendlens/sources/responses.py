@@ -105,7 +105,7 @@ def flatten(responses: DataFrame, entity: str) -> DataFrame:
     paths = PATHS[entity]
     items = items_of(responses, entity)
     present = _presence(paths)
-    accepted = items.where(_all(present))
+    accepted = items.where(all_of(present))
     cols = [F.col("response_id"), F.col("item_pos").cast("int").alias("item_pos")]
     if entity == "comment":
         cols.append(F.col("video_id"))
@@ -121,7 +121,7 @@ def flatten(responses: DataFrame, entity: str) -> DataFrame:
     return accepted.select(*cols)
 
 
-def _all(conds: list[Column]) -> Column:
+def all_of(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:
         out = out & c
