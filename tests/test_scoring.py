@@ -46,3 +46,25 @@ def test_supplied_analyzer_tokens(spark):
     df = spark.createDataFrame([("v1", "명사 명사 a!"), ("v2", None)], "video_id string, text string")
     toks = tokens_with_analyzer(df, "text", Factory(lambda s: [w for w in s.split() if len(w) > 1]), keep=["video_id"])
     assert sorted(map(tuple, toks.collect())) == [("v1", "명사"), ("v1", "명사")]
+
+
+class BrokenSummarizer:
+    """A made-up summarizer for the test that always fails."""
+
+    def __call__(self, texts):
+        raise RuntimeError("summary failed")
+
+
+def test_failed_summary_gives_null_labels_for_that_row_only(spark):
+    terms = spark.createDataFrame([("good", 1)], "term string, weight int")
+    emotions = spark.createDataFrame([("good", "Joy", 1)], "term string, label string, weight int")
+    long_text = " ".join(["good"] * 600)
+    rows = [("v", long_text), ("v", "good"), ("v", None)]
+    df = spark.createDataFrame(rows, "video_id string, text_display string").withColumn("created_at", F.current_timestamp())
+    out = {r.text_display: r for r in cm.score_with_models(
+        df, Factory(BrokenSummarizer()), sentiment_model_factory(terms), emotion_model_factory(emotions)
+    ).collect()}
+    assert out[long_text].sentiment is None and out[long_text].emotion is None
+    assert "summary failed" in out[long_text].errors
+    assert (out["good"].sentiment, out["good"].emotion, out["good"].errors) == ("Positive", "Joy", None)
+    assert out[None].sentiment is None and out[None].errors is None
