@@ -67,27 +67,37 @@ def both_directions(edges: DataFrame, cols: list[str] | None = None) -> DataFram
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node id of its component.
 
-    Min-label propagation: every round each node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    Alternates two steps until nothing changes. In the large-star step every
+    node links its greater neighbours to the smallest node it knows; in the
+    small-star step it does so with its smaller neighbours and itself. Each
+    component shrinks to a star around its smallest node, after a number of
+    rounds that grows with the logarithm of its size, not with its longest path.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    directed = both_directions(edges).select("src", "dst")
-    labels = nodes.select(F.col("node"), F.col("node").alias("component")).checkpoint()
+    stars = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    )
+    state = None
     while True:
-        offers = directed.join(labels, directed.src == labels.node).groupBy("dst").agg(
-            F.min("component").alias("offer")
+        directed = both_directions(stars)
+        lowest = directed.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+        large = (
+            directed.where(F.col("dst") > F.col("src")).join(lowest, "src")
+            .select(F.col("dst").alias("a"), F.col("low").alias("b")).distinct()
         )
-        updated = (
-            labels.join(offers, labels.node == offers.dst, "left")
-            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"))
-            .checkpoint()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        stars = (
+            large.join(lowest, "a").where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .union(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
+        seen = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == state:
+            break
+        state = seen
+    return nodes.join(stars.select(F.col("a").alias("node"), "b"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("component")
+    )
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 10_000) -> DataFrame:
