@@ -154,6 +154,14 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as often as the mix takes each, with all their columns. Rows that
+    share a doc_id are taken equally often."""
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    rows = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return rows.select(*docs.columns)
+
+
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words that a 3:1:2 mix of its source takes of it."""
     return mix_sources(documents(spark, folder))

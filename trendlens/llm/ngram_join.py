@@ -241,6 +241,18 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies, that with the
+    smallest doc_id, and all its columns. Documents without words all stay, but
+    a doc_id occurs once."""
+    groups = near_duplicates(docs)
+    copies = groups.where("doc_id != component_id").select("doc_id")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "ngram_join")
+    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
+    again = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return single.unionByName(again).select(*docs.columns)
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of 4-word shingles and its group of near copies."""
     return near_duplicates(documents(spark, folder))
