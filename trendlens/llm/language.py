@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trendlens.llm.corpus import crc32_mod, documents, utf8
 
 # About this many documents train the classifiers, divided among the languages.
-TRAIN_ROWS = 4_000
+TRAIN_ROWS = 2_000
 BUCKETS = 4096
 SLICE_BYTES = 1 << 20
 RIDGE = 1e-3
@@ -109,7 +109,7 @@ def train(docs: DataFrame, rows: int = TRAIN_ROWS) -> LanguageModel | None:
     sample = chosen.mapInPandas(frequencies, "lang string, f binary").toPandas()
     if not len(sample):
         return None
-    return LanguageModel(np.stack([np.frombuffer(f, "<f4") for f in sample["f"]]).astype(np.float64), list(sample["lang"]))
+    return LanguageModel(np.stack([np.frombuffer(f, "<f4") for f in sample["f"]]), list(sample["lang"]))
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
