@@ -10,12 +10,10 @@ blocks, without forming pairs that cannot pass:
   row is keyed by the content of its blocks, and rows that agree in none are
   discarded by their sizes alone. The number of blocks depends on a size class;
   a row also takes part in the next class, where slightly larger partners are.
-* For pairs that share a block, the overlap is counted over all columns.
-
-Overlaps are first counted between neighbours in the order of a shared block,
-which joins most copies into components in linear time. A second pass counts
-every pair that shares a block and is still in different components, so no link
-that matters for a component is missed.
+* Rows that may be linked are gathered in tiles of limited size, and each tile is
+  multiplied with itself as a sparse matrix, which counts all overlaps at once. A
+  cluster larger than a tile is cut into strips by size; strips are multiplied
+  with each other only where sizes allow links between rows not yet connected.
 """
 
 from __future__ import annotations
@@ -34,6 +32,8 @@ WORDS = 4
 PERCENT = 85
 # How often a set is dealt anew to column blocks when too many stay empty.
 DEALS = 8
+# N-grams in one tile of the matrix product.
+TILE_GRAMS = 2_000_000
 # N-grams are called common by their count in about this many documents; at most
 # this many of them are sent to the tasks. Neither changes any result.
 COMMON_SAMPLE = 5_000
@@ -117,8 +117,9 @@ def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                yield pd.DataFrame({"gram": ngram_set(text, words).view(np.int64)})
+            if len(batch):
+                found = np.concatenate([ngram_set(text, words) for text in batch["text"]])
+                yield pd.DataFrame({"gram": found.view(np.int64)})
 
     rows = (
         docs.select("text").sample(share, seed=1).mapInPandas(grams, "gram bigint").groupBy("gram").count()
@@ -148,28 +149,51 @@ def _incidence(words: int, percent: int, common: np.ndarray):
     return rows
 
 
-def _overlaps(words: int, percent: int):
-    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep, last, grams = [], None, None
-            for a, left, right in zip(batch["a"], batch["left"], batch["right"]):
-                if a != last:
-                    last, grams = a, ngram_set(left, words)
-                other = ngram_set(right, words)
-                both = len(np.intersect1d(grams, other, assume_unique=True))
-                keep.append(100 * both >= percent * (len(grams) + len(other) - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    return linked
-
-
-def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of representatives that are similar enough."""
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInPandas(
-        _overlaps(words, percent), "a bigint, b bigint"
-    )
+def linked_rows(sets: list[np.ndarray], percent: int, groups: list[int]) -> list[tuple[int, int]]:
+    """Similar pairs that connect all similar rows of a block with each other.
+
+    Multiplies the sparse incidence matrix of the sets with its transpose, row
+    by row: the overlap of a row with all others is the number of times they
+    occur among the rows that hold its n-grams. Rows with an equal entry in
+    ``groups`` are connected already.
+    """
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(column, kind="stable")]
+    first = np.cumsum(times) - times
+    root = {g: g for g in groups}
+
+    def top(group: int) -> int:
+        while root[group] != group:
+            root[group] = root[root[group]]
+            group = root[group]
+        return group
+
+    links = []
+    for row, (end, size) in enumerate(zip(ends, sizes)):
+        own = column[end - size: end]
+        own = own[times[own] > 1]
+        if not len(own):
+            continue
+        many = times[own]
+        at = np.arange(many.sum()) + np.repeat(first[own] - (np.cumsum(many) - many), many)
+        overlap = np.bincount(holders[at], minlength=len(sets))[:row]
+        for other in np.flatnonzero(overlap * (100 + percent) >= percent * (size + sizes[:row])):
+            a, b = top(groups[row]), top(groups[other])
+            if a != b:
+                root[max(a, b)] = min(a, b)
+                links.append((row, int(other)))
+    return links
+
+
+def _multiply(words: int, percent: int):
+    def links(block: pd.DataFrame) -> pd.DataFrame:
+        found = linked_rows([ngram_set(t, words) for t in block["text"]], percent, block["component"].tolist())
+        nodes = block["doc_id"].to_numpy()
+        return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["a", "b"], dtype="int64")
+
+    return links
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -204,34 +228,57 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
     shared = stored(shared.join(sets, "set_id").select("block", "node", "size"), "ngram_join")
 
-    similar = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    in_order = Window.partitionBy("block").orderBy("size", "node")
-    neighbours = (
-        shared.withColumn("other", F.lag("node").over(in_order)).withColumn("other_size", F.lag("size").over(in_order))
-        .where((F.col("other") != F.col("node")) & similar)
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    # Candidates of each other form clusters: within a block, sets between two
+    # of similar size are similar in size to both.
+    by_size = Window.partitionBy("block").orderBy("size", "node")
+    candidates = (
+        shared.select("node", "block", "size", F.lag("node").over(by_size).alias("b"), F.lag("size").over(by_size).alias("less"))
+        .where((F.col("b") != F.col("node")) & (F.col("less") * 100 >= F.col("size") * percent))
+        .select(F.col("node").alias("a"), "b").distinct()
+    )
+    nodes = shared.select("node", "size").distinct()
+    clusters = connected_components(nodes, candidates).join(nodes, "node").withColumnRenamed("component", "cluster")
+    whole = Window.partitionBy("cluster")
+    clusters = (
+        clusters.withColumn("grams", F.sum("size").over(whole)).withColumn("members", F.count("*").over(whole))
+        .withColumn("strip", F.floor(F.sum("size").over(whole.orderBy("size", "node")) / TILE_GRAMS))
+    )
+    clusters = stored(clusters.where("members > 1").drop("members"), "ngram_join")
+    texts = stored(
+        docs.select("doc_id", "text").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"]),
+        "ngram_join",
+    )
+    nodes = clusters.select("node")
+
+    # Small clusters share tiles; large ones are cut into strips by size.
+    tiles = (clusters.agg(F.sum("size")).first()[0] or 0) // TILE_GRAMS + 1
+    small = F.pmod(F.xxhash64("cluster"), F.lit(tiles))
+    links = stored(
+        texts.withColumn("component", F.col("doc_id"))
+        .withColumn("tile", F.when(F.col("grams") <= TILE_GRAMS, small).otherwise(F.xxhash64("cluster", "strip")))
+        .groupBy("tile").applyInPandas(_multiply(words, percent), "a bigint, b bigint"),
+        "ngram_join",
     )
-    neighbours = stored(neighbours, "ngram_join")
-    members = shared.select(F.col("node").alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"]), "ngram_join")
-    links = stored(_links(neighbours, texts, words, percent), "ngram_join")
-    nodes = members.select(F.col("doc_id").alias("node"))
     parts = connected_components(nodes, links)
 
-    # Pairs that share a block but are not yet connected.
-    labelled = shared.join(parts, "node")
-    mixed = labelled.groupBy("block").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    labelled = stored(labelled.join(mixed.select("block"), "block").distinct(), "ngram_join")
-    others = labelled.select(
-        "block", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component")
+    # Strips of one cluster are multiplied with each other unless their sizes
+    # differ too much or all their rows are connected by now.
+    strips = clusters.where(F.col("grams") > TILE_GRAMS).join(parts, "node").groupBy("cluster", "strip").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.min("component").alias("lo"), F.max("component").alias("hi")
     )
-    open_pairs = (
-        labelled.join(others, "block").where((F.col("component") < F.col("other_component")) & similar)
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        .join(neighbours, ["a", "b"], "left_anti")
+    later = strips.select("cluster", *[F.col(c).alias(f"{c}_2") for c in ("strip", "least", "lo", "hi")])
+    pairs = stored(
+        strips.join(later, "cluster").where(
+            (F.col("strip") < F.col("strip_2")) & (F.col("least_2") * percent <= F.col("most") * 100)
+            & (F.least("lo", "lo_2") < F.greatest("hi", "hi_2"))
+        ).select("cluster", F.explode(F.array("strip", "strip_2")).alias("strip"), F.xxhash64("cluster", "strip", "strip_2").alias("tile")),
+        "ngram_join",
     )
-    more = _links(open_pairs, texts, words, percent)
-    parts = connected_components(nodes, links.unionByName(more))
+    if not pairs.isEmpty():
+        more = texts.join(pairs, ["cluster", "strip"]).join(parts.withColumnRenamed("node", "doc_id"), "doc_id").groupBy(
+            "tile"
+        ).applyInPandas(_multiply(words, percent), "a bigint, b bigint")
+        parts = connected_components(nodes, stored(links.unionByName(more), "ngram_join"))
 
     component = sets.join(parts, "node", "left").select(
         "set_id", "set_check", F.coalesce("component", "node").alias("component")
