@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import documents, mix, stored, utf8, window_hashes, word_hashes
 from trendlens.operators.graph import connected_components
+from trendlens.operators.joins import small_side
 
 WORDS = 4
 PERCENT = 85
@@ -244,10 +245,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .withColumn("strip", F.floor(F.sum("size").over(whole.orderBy("size", "node")) / TILE_GRAMS))
     )
     clusters = stored(clusters.where("members > 1").drop("members"), "ngram_join")
-    texts = stored(
-        docs.select("doc_id", "text").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"]),
-        "ngram_join",
-    )
+    members = small_side(clusters.withColumnRenamed("node", "doc_id"))
+    texts = stored(docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"]), "ngram_join")
     nodes = clusters.select("node")
 
     # Small clusters share tiles; large ones are cut into strips by size.
