@@ -12,7 +12,7 @@ from trendlens.operators.ranking import rank_at_most
 from trendlens.operators.tokens import explode_tokens
 from trendlens.plans import marts
 from trendlens.plans.comment_reports import _tokens_sql, labelled_sql
-from trendlens.session import run_clock, warehouse_dir
+from trendlens.session import run_clock
 from trendlens.sources.tables import Tables
 
 # The latest-hour comment mart, numbered and labelled, as DuckDB CTEs ending in
@@ -149,21 +149,20 @@ def _labelled(spark: SparkSession, tables_dir: str, now: datetime | None) -> Dat
     return marts.labelled_mart(marts.comment_analysis_mart(t.comments, now), t.sentiment_terms, t.emotion_terms, now)
 
 
-def run_preview_labelled_rows(spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None) -> DataFrame:
-    """Preview of the stored labelled mart after a labelling run."""
-    return preview_rows(marts.label_comments(spark, tables_dir, warehouse or warehouse_dir(spark), now))
+def run_preview_labelled_rows(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    return preview_rows(_labelled(spark, tables_dir, now))
 
 
-def run_count_labelled_rows(spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None) -> DataFrame:
-    return labelled_counts(marts.label_comments(spark, tables_dir, warehouse or warehouse_dir(spark), now))
+def run_count_labelled_rows(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    return labelled_counts(_labelled(spark, tables_dir, now))
 
 
 def run_sentiment_share_per_video(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     return sentiment_share_per_video(_labelled(spark, tables_dir, now))
 
 
-def run_word_cloud_counts(spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None) -> DataFrame:
-    return word_cloud_counts(marts.build_word_tokens(spark, tables_dir, warehouse, now))
+def run_word_cloud_counts(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    return word_cloud_counts(marts.word_tokens(spark, tables_dir, now))
 
 
 def run_word_cloud_per_category(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:

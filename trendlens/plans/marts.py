@@ -113,55 +113,42 @@ def word_token_table(video_mart: DataFrame, comment_mart: DataFrame, now: dateti
 def build_video_metadata(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Rebuild and overwrite ``video_metadata``; return the stored rows."""
+    """Rebuild and publish ``video_metadata``; return the stored rows."""
     t = Tables(spark, tables_dir)
-    warehouse = warehouse or warehouse_dir(spark)
     mart = video_metadata_mart(t.videos, t.categories, now or run_clock())
-    path = sink.table_location(warehouse, "video_metadata")
-    sink.overwrite(mart, path)
-    return spark.read.parquet(path)
+    return sink.publish(mart, warehouse or warehouse_dir(spark), "video_metadata")
 
 
 def build_comment_analysis(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Rebuild and overwrite ``comment_analysis``; return the stored rows."""
+    """Rebuild and publish ``comment_analysis``; return the stored rows."""
     t = Tables(spark, tables_dir)
-    warehouse = warehouse or warehouse_dir(spark)
     mart = comment_analysis_mart(t.comments, now or run_clock())
-    path = sink.table_location(warehouse, "comment_analysis")
-    sink.overwrite(mart, path)
-    return spark.read.parquet(path)
+    return sink.publish(mart, warehouse or warehouse_dir(spark), "comment_analysis")
 
 
 def label_comments(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Rebuild ``comment_analysis``, then replace it with its labelled rows.
+    """Replace ``comment_analysis`` by the labelled rows of the newest hour."""
+    now = now or run_clock()
+    t = Tables(spark, tables_dir)
+    labelled = labelled_mart(comment_analysis_mart(t.comments, now), t.sentiment_terms, t.emotion_terms, now)
+    stored = sink.publish(labelled, warehouse or warehouse_dir(spark), "comment_analysis")
+    log.info("comment_analysis labelled: %d rows", stored.count())
+    return stored
 
-    The labelled rows are staged durably before the table they were read from is
-    overwritten, and the row count is checked after the replacement.
-    """
+
+def word_tokens(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
+    """The word-token rows of the newest titles and comments, not stored."""
     now = now or run_clock()
-    warehouse = warehouse or warehouse_dir(spark)
-    build_comment_analysis(spark, tables_dir, warehouse, now)
     t = Tables(spark, tables_dir)
-    current = spark.read.parquet(sink.table_location(warehouse, "comment_analysis"))
-    labelled = labelled_mart(current, t.sentiment_terms, t.emotion_terms, now)
-    rows = sink.replace_via_stage(labelled, warehouse, "comment_analysis")
-    log.info("comment_analysis labelled: %d rows", rows)
-    return spark.read.parquet(sink.table_location(warehouse, "comment_analysis"))
+    return word_token_table(video_metadata_mart(t.videos, t.categories, now), comment_analysis_mart(t.comments, now), now)
 
 
 def build_word_tokens(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Rebuild both marts, then overwrite ``word_token`` from them."""
-    now = now or run_clock()
-    warehouse = warehouse or warehouse_dir(spark)
-    videos = build_video_metadata(spark, tables_dir, warehouse, now)
-    comments = build_comment_analysis(spark, tables_dir, warehouse, now)
-    tokens = word_token_table(videos, comments, now)
-    path = sink.table_location(warehouse, "word_token")
-    sink.overwrite(tokens, path)
-    return spark.read.parquet(path)
+    """Rebuild and publish ``word_token``; the marts it is made from stay as they are."""
+    return sink.publish(word_tokens(spark, tables_dir, now), warehouse or warehouse_dir(spark), "word_token")

@@ -1,19 +1,21 @@
 """Table writes in a warehouse folder.
 
-A table is a Parquet dataset at ``<warehouse>/<name>``. Writes are whole-table
-overwrites, appends, or create-once writes. A table that a job reads and then
-replaces is first written to a staging copy, whose durable files cut the
-lineage back to the table being replaced; the staged copy is kept until the
-next replacement, so a failed overwrite can be restored from it.
+Tables that are rebuilt as a whole are published in versions: complete files
+first, then a switch. Histories are overwritten or appended by partition, and
+dimension tables are written once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 STAGING = "_staging"
+VERSIONS = "_versions"
+VERSION_SCHEMA = "version bigint, folder string"
 
 
 def table_location(warehouse: str, name: str) -> str:
@@ -40,59 +42,51 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def publish(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Make ``df`` the current version of table ``name``; returns the stored rows.
 
+    The rows go to a folder of their own, and only when they are complete does a
+    new entry in the table's version log point to it. ``df`` may read the table
+    it replaces; a stop at any moment leaves the old version current and whole,
+    and results that still read an old version stay readable. The session's
+    catalog table of that name is switched as well, so ``spark.table(name)``
+    reads the new version.
 
-def create_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` only if no table exists at ``path``; True if written.
-
-    An existing table is left untouched, not merged (the category table is
-    written once and then frozen).
+    Old versions are never deleted here. Let the storage's lifecycle rule remove
+    folders that are older than the longest running reader.
     """
     spark = df.sparkSession
-    if exists(spark, path):
-        return False
-    df.write.mode("ignore").parquet(path)
-    return True
+    folder = f"{table_location(warehouse, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    log = f"{table_location(warehouse, VERSIONS)}/{name}"
+    last = max((r["version"] for r in _versions(spark, log)), default=0)
+    spark.createDataFrame([(last + 1, folder)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=folder, source="parquet")
+    return spark.read.schema(df.schema).parquet(folder)
 
 
-def replace_via_stage(df: DataFrame, warehouse: str, name: str) -> int:
-    """Replace table ``name`` with ``df`` even when ``df`` reads that table.
+def _versions(spark: SparkSession, log: str) -> list:
+    return spark.read.schema(VERSION_SCHEMA).parquet(log).collect() if exists(spark, log) else []
 
-    ``df`` is written to the staging copy first; the overwrite then reads only
-    the staged files. Returns the row count, which is checked against the
-    replaced table before returning.
-    """
-    spark = df.sparkSession
-    stage = staging_location(warehouse, name)
-    target = table_location(warehouse, name)
-    df.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    expected = staged.count()
-    staged.write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target).count()
-    if written != expected:
-        staged.write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target).count()
-        if written != expected:
-            raise RuntimeError(f"{name}: replaced table has {written} rows, staged {expected}")
-    return expected
 
+def current(spark: SparkSession, warehouse: str, name: str) -> DataFrame | None:
+    """The current version of a published table, also from other sessions; None
+    if it was never published."""
+    found = _versions(spark, f"{table_location(warehouse, VERSIONS)}/{name}")
+    return spark.read.parquet(max(found, key=lambda r: r["version"])["folder"]) if found else None
 
-def restore_from_stage(spark: SparkSession, warehouse: str, name: str) -> bool:
-    """Rewrite a table from its staged copy when the table is missing.
 
-    Called before a job reads a table that an earlier run was replacing.
+def create_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` only if no table exists at ``path``; True if written.
+
+    An existing table is left untouched, not merged (the category table is
+    written once and then frozen).
     """
-    target = table_location(warehouse, name)
-    stage = staging_location(warehouse, name)
-    if exists(spark, target) or not exists(spark, stage):
+    spark = df.sparkSession
+    if exists(spark, path):
         return False
-    spark.read.parquet(stage).write.mode("overwrite").parquet(target)
+    df.write.mode("ignore").parquet(path)
     return True
 
 

@@ -4,7 +4,7 @@ Marts are written with ``mode("overwrite")`` (the table is replaced) and read
 back in parallel: the read is split into ``num_partitions`` ranges of a numeric
 or timestamp column, whose bounds come from one pushed-down ``min``/``max``
 query, so each executor reads its own slice. A table that a job both reads and
-replaces must be staged first (see ``trendlens.sinks.tables.replace_via_stage``).
+replaces must be stored elsewhere first.
 """
 
 from __future__ import annotations
