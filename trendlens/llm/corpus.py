@@ -7,6 +7,9 @@ from tab to carriage return, so other Unicode white space belongs to words.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +109,23 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+class Covered:
+    """Which stretches of a text some spans (kind, start, end) cover."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        ordered = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in ordered]
+        self.ends = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+    def owner(self, start: int, end: int) -> int | None:
+        """The start of the last span that begins before ``end``, if it overlaps."""
+        return self.starts[bisect_left(self.starts, end) - 1] if self.overlaps(start, end) else None
+
+
 def utf8(text: str | None) -> bytes:
     """The text's bytes; empty for null."""
     return text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""

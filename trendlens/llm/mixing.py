@@ -58,7 +58,9 @@ def choose_counts(lengths: list[int], counts: list[int], budget: int) -> list[in
     total = sum(n * c for n, c in zip(lengths, counts))
     if budget <= 0 or not total:
         return [0] * len(lengths)
-    take = [min(c, c * budget // total) for c in counts]
+    # The last words stay for the search, with all documents that are left.
+    head = max(0, budget - SEARCH_WORDS // 2)
+    take = [min(c, c * head // total) for c in counts]
     left = budget - sum(n * k for n, k in zip(lengths, take))
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     for i in order:

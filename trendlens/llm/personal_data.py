@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.corpus import documents
+from trendlens.llm.corpus import Covered, documents
 
 Span = tuple[str, int, int]
 
@@ -205,13 +205,14 @@ def train(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> SpanField:
 def all_personal_data(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     """(base spans, spans that the field adds outside of them)."""
     base, added = base_personal_data(text), []
+    taken = Covered(base)
     for before, groups in regions(text):
         # A region is decoded in stretches, so a long table of numbers takes linear time.
         for at in range(0, len(groups), 64):
             part = groups[at: at + 64]
             for a, b, kind in field.decode(len(part), region_spans(text, part, before if not at else "")):
                 start, end = part[a][0], part[b - 1][1]
-                if not any(s < end and start < e for _, s, e in base):
+                if not taken.overlaps(start, end):
                     added.append((kind, start, end))
     return base, added
 

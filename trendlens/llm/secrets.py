@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.corpus import documents
+from trendlens.llm.corpus import Covered, documents
 
 Span = tuple[str, int, int]
 
@@ -41,6 +41,7 @@ TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+
 LEAST_TOKEN = 8
 NAMES = re.compile(r"(?:pass|pwd|secret|token|key|auth|credential|bearer|private)\w*\W*\Z", re.IGNORECASE)
 BETWEEN = 3  # Tokens with at most this many characters between them are neighbours.
+LONGEST_RUN = 16  # Longer runs, as in tables of keys, are decoded in parts.
 TAGS = ("outside", "begin", "inside")
 MASK = "[redacted]"
 
@@ -73,7 +74,7 @@ def token_runs(text: str) -> Iterator[list[tuple[int, int, tuple[str, ...]]]]:
     tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text) if m.end() - m.start() >= LEAST_TOKEN]
     run: list = []
     for start, end in tokens:
-        if run and start - run[-1][1] > BETWEEN:
+        if run and (start - run[-1][1] > BETWEEN or len(run) == LONGEST_RUN):
             yield run
             run = []
         run.append((start, end, shape(text, start, end, len(tokens))))
@@ -156,11 +157,11 @@ def learn_examples(texts: pd.Series) -> Counter:
     for text in texts:
         if not isinstance(text, str):
             continue
-        spans = sorted((s, e) for _, s, e in base_secrets(text))
+        spans = Covered(base_secrets(text))
         for run in token_runs(text):
             tags, last = [], None
             for start, end, _ in run:
-                span = next(((s, e) for s, e in spans if s < end and start < e), None)
+                span = spans.owner(start, end)
                 tags.append(0 if span is None else 2 if span == last else 1)
                 last = span
             examples[tuple(f for *_, f in run), tuple(tags)] += 1
@@ -177,7 +178,6 @@ def train(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> ChainField:
             yield pd.DataFrame([(repr(k), n) for k, n in found.items()], columns=["run", "n"])
 
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= share * (1 << 20)).select("text")
-    # Long runs are rare and cut the same way in training and use.
     rows = (
         chosen.mapInPandas(examples, "run string, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "run").limit(400).collect()
@@ -188,13 +188,13 @@ def train(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> ChainField:
 def all_secrets(text: str, field: ChainField) -> tuple[list[Span], list[Span]]:
     """(base spans, spans that the field adds outside of them)."""
     base, added = base_secrets(text), []
-    taken = [(s, e) for _, s, e in base]
+    taken = Covered(base)
     for run in token_runs(text):
         tags = field.decode([f for *_, f in run])
         for (start, end, _), tag in zip(run, tags):
             if tag == 2 and added and added[-1][2] >= start - BETWEEN:
                 added[-1] = ("model", added[-1][1], end)
-            elif tag and not any(s < end and start < e for s, e in taken):
+            elif tag and not taken.overlaps(start, end):
                 added.append(("model", start, end))
     return base, added
 
