@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import documents, stored
@@ -24,10 +24,8 @@ HASH_BITS = 62
 STEP_BITS = 16
 
 
-def _prefix(bits):
-    return F.shiftrightunsigned(F.col("_hash"), F.lit(64) - bits) if not isinstance(bits, int) else (
-        F.shiftrightunsigned(F.col("_hash"), 64 - bits) if bits else F.lit(0).cast("bigint")
-    )
+def _prefix(bits: int) -> Column:
+    return F.shiftrightunsigned("_hash", 64 - bits)
 
 
 def shard(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -52,8 +50,7 @@ def shard(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     # About 16 cells a shard, so most shards are found in one pass.
     bits = min(HASH_BITS, max(4, math.ceil(math.log2(max(1.0, 16 * total / max_bytes)))))
-    level, done, leaves = 0, rows.where("false"), None
-    open_rows = rows
+    level, leaves, open_rows = 0, None, rows
     while True:
         cells = open_rows.groupBy(_prefix(bits).alias("cell")).agg(F.sum("n_bytes").alias("bytes"))
         depths = cells.select("cell", "bytes", F.explode(F.sequence(F.lit(level), F.lit(bits))).alias("depth"))
