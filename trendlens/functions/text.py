@@ -72,15 +72,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(NON_WS_RUN)), F.lit(0)).cast("int")
 
 
-def model_words(clean: Column) -> Column:
-    """Words a scoring model reads: all of them, or the first 256 of a text
-    over 512 words (the input cap of the service's models)."""
-    ws = words(clean)
-    return F.when(
-        F.size(ws) > SUMMARY_GATE_WORDS, F.slice(ws, 1, MODEL_INPUT_WORDS)
-    ).otherwise(ws)
-
-
 def collapse_ws(text: Column) -> Column:
     """Replace every run of white space by one space."""
     return F.regexp_replace(text, f"{WS}+", " ")

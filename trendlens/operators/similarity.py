@@ -77,13 +77,14 @@ def similar_pairs(
     ).checkpoint()
     left = keys.select(F.col("id").alias("id_a"), "band", "bucket")
     right = keys.select(F.col("id").alias("id_b"), "band", "bucket")
-    candidates = left.join(right, ["band", "bucket"]).where(F.col("id_a") != F.col("id_b")).select("id_a", "id_b").distinct()
+    candidates = left.join(right, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
     a = docs.select(F.col("id").alias("id_a"), F.col("text").alias("text_a"), F.col("sh").alias("sh_a"))
     b = docs.select(F.col("id").alias("id_b"), F.col("text").alias("text_b"), F.col("sh").alias("sh_b"))
     verified = (
         candidates.join(a, "id_a").join(b, "id_b")
-        .where(F.col("text_a") < F.col("text_b"))
         .withColumn("jaccard", jaccard(F.col("sh_a"), F.col("sh_b")))
         .where(F.col("jaccard") >= threshold)
     )
-    return verified.select("text_a", "text_b", "jaccard")
+    return verified.select(
+        F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"), "jaccard"
+    )

@@ -7,7 +7,6 @@ folders the cluster names in its configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -69,20 +68,3 @@ def warehouse_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run's own files."""
     return f"{shared_dir(spark)}/trendlens/{purpose}/{uuid.uuid4().hex}"
-
-
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI; other URIs are returned unchanged."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(strip_scheme(path))

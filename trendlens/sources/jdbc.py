@@ -32,7 +32,8 @@ def read_partitioned(
     lo, hi = column_bounds(spark, url, table, column, properties)
     if lo is None:
         return spark.read.jdbc(url=url, table=table, properties=properties)
-    return spark.read.jdbc(
-        url=url, table=table, column=column, lowerBound=lo, upperBound=hi,
-        numPartitions=num_partitions, properties=properties,
-    )
+    # As reader options the bounds may also be dates and timestamps.
+    return spark.read.format("jdbc").options(
+        url=url, dbtable=table, partitionColumn=column, lowerBound=str(lo), upperBound=str(hi),
+        numPartitions=num_partitions, **properties,
+    ).load()
