@@ -143,6 +143,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
     return ranks.select("node", F.col("rank").alias("pagerank"), "degree")
 
 
@@ -195,4 +197,6 @@ def pagerank_bipartite(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
     return ranks.select("node", F.col("rank").alias("pagerank"))

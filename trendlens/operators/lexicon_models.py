@@ -14,7 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trendlens.operators.joins import collect_bounded
-from trendlens.operators.lexicon import MAP_MAX_TERMS, emotion_weights, sentiment_weights
+from trendlens.operators.lexicon import emotion_weights, sentiment_weights
+
+# A lexicon of this many terms takes some tens of megabytes in each Python worker.
+MODEL_MAX_TERMS = 200_000
 
 # Python's str.split white space, the same class the native expressions use.
 _WORDS = re.compile(r"[^\t-\r\x1c-\x1f\x85\s]+")
@@ -58,14 +61,14 @@ class Factory:
 
 
 def sentiment_model_factory(terms: DataFrame) -> Factory:
-    rows = collect_bounded(sentiment_weights(terms), MAP_MAX_TERMS)
+    rows = collect_bounded(sentiment_weights(terms), MODEL_MAX_TERMS)
     if rows is None:
         raise ValueError("sentiment lexicon too large to ship as a model")
     return Factory(SentimentModel({r["key"]: int(r["weight"] or 0) for r in rows}))
 
 
 def emotion_model_factory(terms: DataFrame) -> Factory:
-    rows = collect_bounded(emotion_weights(terms), MAP_MAX_TERMS)
+    rows = collect_bounded(emotion_weights(terms), MODEL_MAX_TERMS)
     if rows is None:
         raise ValueError("emotion lexicon too large to ship as a model")
     labels = sorted({r["label"] for r in rows if r["label"]})

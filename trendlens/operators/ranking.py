@@ -1,11 +1,9 @@
 """Top-k selections that never sort a whole table in one task.
 
-Competition ranks ("1 + number of rows with a greater value") are computed over
-the histogram of values: rows are first counted per (group, value), the small
-histogram is ranked with a window, and the rows whose value earns a rank of at
-most k are kept with an equi-join. The histogram has one row per distinct
-value, so even a global ranking of millions of authors sorts only the distinct
-counts.
+Competition ranks ("1 + number of rows with a greater value") are filtered right
+where they are computed. Spark then keeps only the first k ranks in every task
+before the shuffle, so a global ranking of millions of authors sends a few rows
+per task to the last sort.
 
 Uniform samples of k rows per group use a salted two-stage top-k over a seeded
 hash: each of ``salts`` sub-groups keeps its k smallest keys, then each group
@@ -17,29 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.operators.joins import small_side
-
 
 def rank_at_most(df: DataFrame, value: str, k: int, groups: list[str] | None = None, rank_col: str = "rank") -> DataFrame:
     """Rows of ``df`` whose competition rank by ``value`` (descending, NULL
     last, ties shared) within ``groups`` is at most ``k``; adds ``rank_col``."""
-    groups = groups or []
-    hist = df.groupBy(*groups, value).agg(F.count("*").alias("_n"))
-    order = Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked = hist.withColumn(rank_col, (F.coalesce(F.sum("_n").over(order), F.lit(0)) + 1).cast("int"))
-    keep = ranked.where(F.col(rank_col) <= k).drop("_n")
-    # Group keys and values may be NULL (a NULL category, NULL views), so the
-    # join matches them null-safely.
-    keys = [*groups, value]
-    renamed = keep.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(keys)], rank_col)
-    cond = None
-    for i, c in enumerate(keys):
-        term = F.col(c).eqNullSafe(F.col(f"_k_{i}"))
-        cond = term if cond is None else cond & term
-    joined = df.join(small_side(renamed), cond, "inner")
-    return joined.drop(*[f"_k_{i}" for i in range(len(keys))])
+    order = Window.partitionBy(*(groups or [])).orderBy(F.col(value).desc_nulls_last())
+    return df.withColumn(rank_col, F.rank().over(order)).where(F.col(rank_col) <= k)
 
 
 def sample_per_group(df: DataFrame, group: str, k: int, seed: int, key_cols: list[str], salts: int = 64) -> DataFrame:

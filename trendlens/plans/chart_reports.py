@@ -18,7 +18,8 @@ from trendlens.functions.time import HOUR, floor_hour_value, hour_floor, hours_a
 from trendlens.operators.joins import small_side
 from trendlens.operators.snapshots import latest_hour
 from trendlens.plans.marts import video_metadata_mart
-from trendlens.session import run_clock
+from trendlens.session import run_clock, warehouse_dir
+from trendlens.sinks import tables as sink
 from trendlens.sources.tables import Tables
 
 
@@ -637,8 +638,24 @@ def merge_video_state(state: DataFrame, batch: DataFrame) -> DataFrame:
     return _state_of(as_rows.unionByName(_as_state_rows(batch)))
 
 
+def update_video_dimension(videos: DataFrame, warehouse: str) -> DataFrame:
+    """Merge the state of all videos in ``videos``, a whole history, into the
+    stored table ``video_dimension`` by video_id; returns the rows of these videos.
+
+    Videos that the history no longer holds keep their last state. A rerun gives
+    the same table.
+    """
+    state = latest_video_state(videos)
+    stored = sink.current(videos.sparkSession, warehouse, "video_dimension")
+    ids = videos.select(F.col("video_id").alias("_id")).distinct()
+    same = F.col("video_id").eqNullSafe(F.col("_id"))
+    if stored is not None:
+        state = stored.join(ids, same, "left_anti").unionByName(state)
+    return sink.publish(state, warehouse, "video_dimension").join(ids, same, "left_semi")
+
+
 def run_latest_video_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_video_state(Tables(spark, tables_dir).videos)
+    return update_video_dimension(Tables(spark, tables_dir).videos, warehouse_dir(spark))
 
 
 # --- video_title_history --------------------------------------------------

@@ -22,7 +22,7 @@ from trendlens.operators.lexicon import with_emotion, with_sentiment
 from trendlens.operators.ranking import rank_at_most, sample_per_group
 from trendlens.operators.tokens import explode_tokens
 from trendlens.sinks import tables as sink
-from trendlens.session import warehouse_dir
+from trendlens.session import ensure_checkpoint_dir, warehouse_dir
 from trendlens.sources.tables import SCHEMAS, Tables
 
 # DuckDB spelling of the white-space class and the cleaning steps, shared by the
@@ -289,12 +289,15 @@ def run_comment_time_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- comment_links --------------------------------------------------------
 
-LINK_HOST = r"(?i)https?://([^" + WS_CLASS + r"\"'<>/?#:]*)"
+# A whole link, so that a URL inside another link's query string is no link of its own.
+LINK = r"(?i)https?://[^" + WS_CLASS + r"\"'<>]*"
+LINK_HOST = "^[^/]*//([^/?#:]*)"
 
 COMMENT_LINKS_SQL = _sql("""
 WITH d AS (SELECT DISTINCT video_id, author_display_name, published_at, text_display FROM video_comment),
 h AS (SELECT DISTINCT video_id, author_display_name, published_at, text_display,
-             lower(unnest(regexp_extract_all(text_display, '(?i)https?://([^\\t-\\r\\x1c-\\x1f\\x{85}\\p{Z}"''<>/?#:]*)', 1))) AS host
+             lower(regexp_extract(unnest(regexp_extract_all(text_display, '(?i)https?://[^\\t-\\r\\x1c-\\x1f\\x{85}\\p{Z}"''<>]*')),
+                                  '^[^/]*//([^/?#:]*)', 1)) AS host
       FROM d)
 SELECT host, count(*)::BIGINT AS comments, count(DISTINCT author_display_name)::BIGINT AS authors,
        count(DISTINCT video_id)::BIGINT AS videos
@@ -306,8 +309,8 @@ def comment_links(comments: DataFrame) -> DataFrame:
     """Link hosts in raw comment text with distinct comments, authors and videos."""
     d = comments.select(*IDENTITY).distinct()
     hosts = d.select(
-        *IDENTITY, F.explode(F.regexp_extract_all("text_display", F.lit(LINK_HOST), 1)).alias("host")
-    ).select(*IDENTITY, F.lower("host").alias("host")).where(F.col("host") != "").distinct()
+        *IDENTITY, F.explode(F.regexp_extract_all("text_display", F.lit(LINK), 0)).alias("link")
+    ).select(*IDENTITY, F.lower(F.regexp_extract("link", LINK_HOST, 1)).alias("host")).where(F.col("host") != "").distinct()
     return hosts.groupBy("host").agg(
         F.count("*").alias("comments"),
         F.count_distinct("author_display_name").alias("authors"),
@@ -444,19 +447,14 @@ def comment_velocity(comments: DataFrame) -> DataFrame:
     """Per video and run, comments published since the video's previous run."""
     rows = comments.where(F.col("created_at").isNotNull())
     per_pub = rows.groupBy("video_id", "created_at", "published_at").agg(F.count("*").alias("n"))
-    runs = per_pub.groupBy("video_id", "created_at").agg(
-        F.sum("n").cast("long").alias("fetched"), F.max("published_at").alias("newest_published")
-    )
-    runs = runs.withColumn("prev_created_at", F.lag("created_at").over(Window.partitionBy("video_id").orderBy("created_at")))
-    new = (
-        per_pub.join(runs.select("video_id", "created_at", "prev_created_at"), ["video_id", "created_at"])
-        .where(F.col("published_at").isNotNull() & (F.col("prev_created_at").isNull() | (F.col("published_at") > F.col("prev_created_at"))))
-        .groupBy("video_id", "created_at")
-        .agg(F.sum("n").cast("long").alias("new_comments"))
-    )
-    return runs.join(new, ["video_id", "created_at"], "left").select(
-        "video_id", "created_at", "prev_created_at", "fetched",
-        F.coalesce("new_comments", F.lit(0).cast("long")).alias("new_comments"), "newest_published",
+    # The newest earlier run of the video; all rows of one run share it.
+    earlier = Window.partitionBy("video_id").orderBy(F.unix_micros("created_at")).rangeBetween(Window.unboundedPreceding, -1)
+    new = F.col("published_at").isNotNull() & (F.col("_prev").isNull() | (F.col("published_at") > F.col("_prev")))
+    return per_pub.withColumn("_prev", F.max("created_at").over(earlier)).groupBy("video_id", "created_at").agg(
+        F.first("_prev").alias("prev_created_at"),
+        F.sum("n").cast("long").alias("fetched"),
+        F.sum(F.when(new, F.col("n")).otherwise(0)).cast("long").alias("new_comments"),
+        F.max("published_at").alias("newest_published"),
     )
 
 
@@ -537,7 +535,9 @@ SELECT * FROM r WHERE rank <= 10
 def video_keywords_tfidf(comments: DataFrame, k: int = 10) -> DataFrame:
     """Each video's k most characteristic comment words by TF-IDF."""
     toks = distinct_comment_tokens(comments)
-    tf = toks.groupBy("video_id", "word").agg(F.count("*").alias("tf"))
+    # Stored once: the document frequencies and the number of videos come from it too.
+    ensure_checkpoint_dir(comments.sparkSession)
+    tf = toks.groupBy("video_id", "word").agg(F.count("*").alias("tf")).checkpoint()
     df_ = tf.groupBy("word").agg(F.count("*").alias("df"))
     n_docs = tf.select(F.count_distinct("video_id")).first()[0] or 0
     scored = tf.join(df_, "word").withColumn("tfidf", F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df")))

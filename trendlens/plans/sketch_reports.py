@@ -10,6 +10,8 @@ sketches are combined map-side before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from trendlens.sources.tables import Tables
 HLL_LG_K = 14
 # KLL accuracy parameter: exact up to 1000 values, rank error well under 1% beyond.
 KLL_K = 1000
+# Words a frequent-items sketch tracks: 3/4 of 2^16 slots, an error of 3.5 / 2^16.
+TRACKED_WORDS = 49152
 
 
 def approx_distinct_commenters(comments: DataFrame) -> DataFrame:
@@ -59,15 +63,16 @@ def approx_like_quantiles(comments: DataFrame) -> DataFrame:
 def approx_top_words(comments: DataFrame, share: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all comment tokens (every stored row).
 
-    Token counts are aggregated per word with map-side partial aggregation, so
-    each task holds at most its own vocabulary; the counts are exact, which is
-    within any error bound a sketch would allow. The total is taken from the
-    aggregated counts.
+    One pass fills a frequent-items sketch of fixed size per task and merges
+    them. Its counts are never too low, and too high by at most 0.01% of all tokens.
     """
     tokens = explode_tokens(comments, "text_display", "token").select(F.lower("token").alias("word"))
-    counts = tokens.groupBy("word").agg(F.count("*").alias("approx_count")).persist()
-    total = counts.agg(F.sum("approx_count")).first()[0] or 0
-    return counts.where(F.col("approx_count") >= F.lit(share * total))
+    found = tokens.agg(
+        F.expr(f"approx_top_k(word, {math.ceil(2 / share)}, {TRACKED_WORDS})").alias("top"), F.count("*").alias("total")
+    )
+    return found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(share) * F.col("total")).select(
+        F.col("t.item").alias("word"), F.col("t.count").alias("approx_count")
+    )
 
 
 def run_approx_distinct_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:

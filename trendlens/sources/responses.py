@@ -146,28 +146,18 @@ def flatten_categories(responses: DataFrame) -> DataFrame:
 def rejects(responses: DataFrame) -> DataFrame:
     """Everything ingestion refuses: unparsable bodies, bodies without an items
     array, and items missing required paths (listed in declared order)."""
-    rows = parsed(distinct_responses(responses))
-    whole = rows.where(F.col("items").isNull()).select(
-        "response_id", "entity", F.lit(None).cast("int").alias("item_pos"),
-        F.when(F.col("doc").isNull(), "bad_body").otherwise("no_items").alias("reason"),
-        F.array().cast("array<string>").alias("missing"),
+    units = parsed(distinct_responses(responses)).select(
+        "response_id", "entity", F.col("doc").isNull().alias("bad"), F.col("items").isNull().alias("whole"),
+        F.posexplode_outer("items").alias("item_pos", "item"),
     )
-    parts = [whole]
+    missing = F.array().cast("array<string>")
     for entity, paths in PATHS.items():
-        items = rows.where((F.col("entity") == entity) & F.col("items").isNotNull()).select(
-            "response_id", "entity", F.posexplode("items").alias("item_pos", "item")
-        )
-        missing = F.filter(
-            F.array(*[F.when(path_of("item", p).isNull(), F.lit(p)) for p, _ in paths]),
-            lambda x: x.isNotNull(),
-        )
-        parts.append(
-            items.select(
-                "response_id", "entity", F.col("item_pos").cast("int").alias("item_pos"),
-                F.lit("missing_path").alias("reason"), missing.alias("missing"),
-            ).where(F.size("missing") > 0)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        absent = F.array_compact(F.array(*[F.when(path_of("item", p).isNull(), F.lit(p)) for p, _ in paths]))
+        missing = F.when((F.col("entity") == entity) & F.col("item_pos").isNotNull(), absent).otherwise(missing)
+    reason = (
+        F.when(F.col("whole") & F.col("bad"), "bad_body").when(F.col("whole"), "no_items")
+        .when(F.size("missing") > 0, "missing_path")
+    )
+    return units.withColumn("missing", missing).withColumn("reason", reason).where("reason is not null").select(
+        "response_id", "entity", "item_pos", "reason", "missing"
+    )
