@@ -9,6 +9,7 @@ from trendlens.operators.comments import IDENTITY
 from trendlens.plans import marts
 from trendlens.plans.ingest import import_history
 from trendlens.plans.refresh import hourly_refresh
+from trendlens.sinks import tables as sink
 from trendlens.sources import responses as rs
 from trendlens.sources.tables import Tables
 from trendlens.streaming import charts, comments, jobs, responses
@@ -51,7 +52,7 @@ def test_streams_survive_restart_and_split_input(spark, sf001, scratch):
     for _ in range(2):  # a second run over the same checkpoint must add nothing
         stream = read_stream(spark, folder, "video_comment", max_files_per_trigger=1)
         run_to_end(comments.start_dedup_comments(stream, sink_path, wh, ckpt))
-    got = comments.read_sink(spark, sink_path)
+    got = sink.read_without_bucket(spark, sink_path)
     first = F.min(F.struct(F.col("created_at"), F.col("like_count").isNull().alias("n"), (-F.col("like_count")).alias("l")))
     want = t.comments.groupBy(*IDENTITY).agg(first.alias("f")).select(
         *IDENTITY, F.col("f.created_at").alias("first_created_at"), (-F.col("f.l")).alias("first_like_count")
@@ -80,7 +81,7 @@ def test_view_spikes_equal_batch_rule_with_late_rows(spark, sf001, scratch):
     folder = _split_files(spark, t.videos, f"{scratch}/land", "popular_video")
     sink_path = f"{scratch}/alerts"
     run_to_end(charts.start_view_spike_alerts(read_stream(spark, folder, "popular_video", 1), sink_path, f"{scratch}/wh", f"{scratch}/ck"))
-    got = charts.read_sink(spark, sink_path)
+    got = sink.read_without_bucket(spark, sink_path)
     s = t.videos.where("created_at is not null and view_count is not null").groupBy("video_id", "created_at").agg(F.max("view_count").alias("view_count"))
     order = Window.partitionBy("video_id").orderBy("created_at")
     want = s.select(
@@ -95,7 +96,7 @@ def test_category_counts_equal_batch_rule(spark, sf001, scratch):
     folder = _split_files(spark, t.videos, f"{scratch}/land", "popular_video")
     sink_path = f"{scratch}/counts"
     run_to_end(charts.start_hourly_category_counts(read_stream(spark, folder, "popular_video", 1), t.categories, sink_path, f"{scratch}/wh", f"{scratch}/ck"))
-    got = charts.read_sink(spark, sink_path)
+    got = sink.read_without_bucket(spark, sink_path)
     joined = t.videos.where("created_at is not null").join(t.categories.select("category_id", "category_name"), "category_id", "left")
     want = joined.groupBy(hour_floor(F.col("created_at")).alias("window_start"), "category_name").agg(
         F.count_distinct("video_id").alias("videos"), F.count("*").alias("joined_rows"), F.count_distinct("created_at").alias("runs")
