@@ -35,6 +35,25 @@ def _split_files(spark, source_df, folder, table, parts=3):
     return folder
 
 
+def _files(path):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names}
+
+
+def test_changes_replace_their_keys_and_touch_no_other_file(spark, scratch):
+    path, schema = f"{scratch}/changes", "k string, n int"
+    sink.record_changes(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], schema), path, ["k"], 0)
+    before = _files(path)
+    changed = spark.createDataFrame([("a", 5), (None, 6)], schema)
+    gone = spark.createDataFrame([("a",), ("b",)], "k string")
+    for _ in range(2):  # the same batch again changes nothing
+        sink.record_changes(changed, path, ["k"], 1, replaced=gone)
+        assert _rows(sink.latest_rows(spark, path, ["k"])) == sorted([("a", 5), (None, 6)], key=str)
+    after = _files(path)
+    assert before.items() <= after.items()
+    sink.record_changes(changed.limit(0), path, ["k"], 2)
+    assert sink.latest_rows(spark, path, ["k"]).count() == 2
+
+
 def test_sliding_counts_equal_batch_rule(spark, sf001):
     got = jobs.run_stream_comment_rate_sliding(spark, sf001)
     c = Tables(spark, sf001).comments.where("published_at is not null").select(*IDENTITY).distinct()
@@ -48,11 +67,11 @@ def test_sliding_counts_equal_batch_rule(spark, sf001):
 def test_streams_survive_restart_and_split_input(spark, sf001, scratch):
     t = Tables(spark, sf001)
     folder = _split_files(spark, t.comments, f"{scratch}/land", "video_comment")
-    sink_path, ckpt, wh = f"{scratch}/sink", f"{scratch}/ckpt", f"{scratch}/wh"
+    sink_path, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
     for _ in range(2):  # a second run over the same checkpoint must add nothing
         stream = read_stream(spark, folder, "video_comment", max_files_per_trigger=1)
-        run_to_end(comments.start_dedup_comments(stream, sink_path, wh, ckpt))
-    got = sink.read_without_bucket(spark, sink_path)
+        run_to_end(comments.start_dedup_comments(stream, sink_path, ckpt))
+    got = sink.latest_rows(spark, sink_path, IDENTITY)
     first = F.min(F.struct(F.col("created_at"), F.col("like_count").isNull().alias("n"), (-F.col("like_count")).alias("l")))
     want = t.comments.groupBy(*IDENTITY).agg(first.alias("f")).select(
         *IDENTITY, F.col("f.created_at").alias("first_created_at"), (-F.col("f.l")).alias("first_like_count")
@@ -80,8 +99,8 @@ def test_view_spikes_equal_batch_rule_with_late_rows(spark, sf001, scratch):
     t = Tables(spark, sf001)
     folder = _split_files(spark, t.videos, f"{scratch}/land", "popular_video")
     sink_path = f"{scratch}/alerts"
-    run_to_end(charts.start_view_spike_alerts(read_stream(spark, folder, "popular_video", 1), sink_path, f"{scratch}/wh", f"{scratch}/ck"))
-    got = sink.read_without_bucket(spark, sink_path)
+    run_to_end(charts.start_view_spike_alerts(read_stream(spark, folder, "popular_video", 1), sink_path, f"{scratch}/ck"))
+    got = sink.latest_rows(spark, sink_path, charts.SPIKE_KEYS)
     s = t.videos.where("created_at is not null and view_count is not null").groupBy("video_id", "created_at").agg(F.max("view_count").alias("view_count"))
     order = Window.partitionBy("video_id").orderBy("created_at")
     want = s.select(
@@ -95,8 +114,8 @@ def test_category_counts_equal_batch_rule(spark, sf001, scratch):
     t = Tables(spark, sf001)
     folder = _split_files(spark, t.videos, f"{scratch}/land", "popular_video")
     sink_path = f"{scratch}/counts"
-    run_to_end(charts.start_hourly_category_counts(read_stream(spark, folder, "popular_video", 1), t.categories, sink_path, f"{scratch}/wh", f"{scratch}/ck"))
-    got = sink.read_without_bucket(spark, sink_path)
+    run_to_end(charts.start_hourly_category_counts(read_stream(spark, folder, "popular_video", 1), t.categories, sink_path, f"{scratch}/ck"))
+    got = sink.latest_rows(spark, sink_path, charts.COUNT_KEYS)
     joined = t.videos.where("created_at is not null").join(t.categories.select("category_id", "category_name"), "category_id", "left")
     want = joined.groupBy(hour_floor(F.col("created_at")).alias("window_start"), "category_name").agg(
         F.count_distinct("video_id").alias("videos"), F.count("*").alias("joined_rows"), F.count_distinct("created_at").alias("runs")

@@ -36,6 +36,8 @@ EMOTION_LABELS = [
     "Remorse", "Sadness", "Surprise", "Neutral",
 ]
 HASH_FEATURES = 1 << 16
+# A model below this held-out accuracy is reported with a warning.
+LEAST_ACCURACY = {"sentiment": 0.70, "emotion": 0.55}
 
 
 def tidy_label(col: F.Column) -> F.Column:
@@ -116,7 +118,9 @@ def learned_labels(spark: SparkSession, tables_dir: str, target: str, model_dir:
     t = Tables(spark, tables_dir)
     trained = train(t.labelled, target)
     save(trained, model_dir or f"{warehouse_dir(spark)}/models/learned_{target}")
-    logging.getLogger(__name__).info("learned_%s held-out accuracy: %.4f", target, trained.accuracy)
+    log = logging.getLogger(__name__)
+    report = log.info if trained.accuracy >= LEAST_ACCURACY[target] else log.warning
+    report("learned_%s held-out accuracy: %.4f (at least %.2f expected)", target, trained.accuracy, LEAST_ACCURACY[target])
     return predict(trained, t.comments), trained.accuracy
 
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-STAGING = "_staging"
 VERSIONS = "_versions"
 VERSION_SCHEMA = "version bigint, folder string"
 
@@ -22,10 +21,6 @@ def table_location(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def staging_location(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{STAGING}/{name}"
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a readable Parquet dataset is stored at ``path``."""
     try:
@@ -90,63 +85,33 @@ def create_once(df: DataFrame, path: str) -> bool:
     return True
 
 
-BUCKET = "_bucket"
+EPOCH = "_epoch"
 LIVE = "_live"
 
 
-def upsert_by_key(
-    updates: DataFrame, path: str, keys: list[str], warehouse: str, buckets: int = 64,
-    replaced: DataFrame | None = None,
+def record_changes(
+    changes: DataFrame, path: str, keys: list[str], epoch: int, replaced: DataFrame | None = None
 ) -> None:
-    """Replace the rows of ``path`` whose key equals a key of ``updates`` (NULL
-    equal to NULL) by the rows of ``updates``; other rows stay.
-
-    The table is partitioned by a hash bucket of the key. Only the buckets the
-    update touches are read, merged, staged and rewritten with dynamic
-    partition overwrite, so an upsert costs the touched buckets, not the table.
-    Every rewritten bucket also gets one marker row (``_live`` false), so a
-    bucket whose rows were all removed is still rewritten rather than left with
-    its old files; readers drop the markers (``read_without_bucket``).
-    Rerunning the same upsert gives the same table. ``replaced`` names the keys
-    whose old rows are all removed (default: the keys present in ``updates``),
-    so a key can lose rows it no longer has.
+    """Store the rows that one micro-batch changed; they replace all earlier rows
+    with the same ``keys`` (NULL equal to NULL).
+
+    Every batch writes a folder of its own and touches no other file, so it costs
+    the rows it changed, however large the table is. A batch that runs again
+    writes the same folder anew. ``replaced`` names keys whose earlier rows go
+    even if ``changes`` has none for them. Epochs count up within one streaming
+    checkpoint, so a stream that starts from a new checkpoint needs a new path.
     """
-    spark = updates.sparkSession
-
-    def bucket_of(df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    stage = staging_location(warehouse, name)
-    bucket_of(updates).withColumn(LIVE, F.lit(True)).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    gone = bucket_of((replaced if replaced is not None else updates).select(*keys).distinct())
-    gone_stage = stage + "_keys"
-    gone.write.mode("overwrite").parquet(gone_stage)
-    gone = spark.read.parquet(gone_stage)
-    touched = sorted(r[0] for r in gone.select(BUCKET).union(staged.select(BUCKET)).distinct().collect())
-    if not touched:
-        return
-    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").withColumn(LIVE, F.lit(False))
-    if exists(spark, path):
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched) & F.col(LIVE))
-        cond = None
-        for k in keys:
-            term = current[k].eqNullSafe(gone[k])
-            cond = term if cond is None else cond & term
-        kept = current.join(gone, cond, "left_anti")
-        merged = kept.unionByName(staged.select(*current.columns))
-    else:
-        merged = staged
-    merged = merged.unionByName(markers, allowMissingColumns=True)
-    merged_stage = stage + "_merged"
-    merged.write.mode("overwrite").parquet(merged_stage)
-    (
-        spark.read.parquet(merged_stage).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    rows = changes.withColumn(LIVE, F.lit(True))
+    if replaced is not None:
+        gone = replaced.select(*keys).distinct().withColumn(LIVE, F.lit(False))
+        rows = rows.unionByName(gone, allowMissingColumns=True)
+    overwrite(rows, f"{path.rstrip('/')}/{EPOCH}={epoch}")
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current rows of a table kept by ``record_changes``."""
+    newest = F.max(EPOCH).over(Window.partitionBy(*keys))
+    return (
+        spark.read.parquet(path).withColumn("_newest", newest)
+        .where((F.col(EPOCH) == F.col("_newest")) & F.col(LIVE)).drop(EPOCH, LIVE, "_newest")
     )
-
-
-def read_without_bucket(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of an upserted table, without its bookkeeping columns."""
-    return spark.read.parquet(path).where(F.col(LIVE)).drop(BUCKET, LIVE)

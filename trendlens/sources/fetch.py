@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.session import new_run_dir
 from trendlens.sources import responses as rs
 
 Transport = Callable[[str, list[tuple[str, str]]], tuple[int, str]]
@@ -82,12 +83,19 @@ def fetch_run(
     region: str,
     tasks: int | None = None,
 ) -> DataFrame:
-    """All responses of one run: chart, comments of accepted videos, categories."""
-    # The chart response is fetched once and kept: its items decide the comment
-    # requests, and a second fetch could return a different chart.
-    charts = fetch(chart_requests(spark, video_url, region), transport_factory).persist()
-    charts.count()
+    """All responses of one run: chart, comments of accepted videos, categories.
+
+    They are stored under the shared folder and read back, so no request is sent
+    again when the result is used more than once.
+    """
+    run = new_run_dir(spark, "fetch")
+
+    def land(responses: DataFrame, name: str) -> DataFrame:
+        responses.write.parquet(f"{run}/{name}")
+        return spark.read.schema(responses.schema).parquet(f"{run}/{name}")
+
+    charts = land(fetch(chart_requests(spark, video_url, region), transport_factory), "charts")
     videos = rs.flatten_videos(charts).select("video_id")
     comments = fetch(comment_requests(videos, comment_url), transport_factory, tasks)
     categories = fetch(category_requests(spark, category_url, region), transport_factory)
-    return charts.unionByName(comments).unionByName(categories)
+    return charts.unionByName(land(comments.unionByName(categories), "others"))

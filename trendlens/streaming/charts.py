@@ -3,8 +3,9 @@
 Chart runs arrive out of time order, and a late snapshot can change which
 snapshots are consecutive. Each micro-batch therefore records its facts in a
 table partitioned by batch (rewritten whole on replay), then recomputes the
-result for the keys it touched from all recorded facts and upserts those keys
-into the sink. Work per batch is bounded by the touched keys.
+result for the keys it touched and replaces only those in the sink. Hourly
+counts read the recorded facts of the touched days; view spikes read those of
+all days, since a video's previous snapshot may lie far back.
 """
 
 from __future__ import annotations
@@ -18,19 +19,22 @@ from trendlens.operators.joins import small_side
 from trendlens.sinks import tables as sink
 
 EPOCH = "epoch"
+SPIKE_KEYS = ["video_id"]
+COUNT_KEYS = ["window_start", "category_name"]
 
 
-def _record(facts: DataFrame, path: str, epoch: int) -> DataFrame:
-    """Write this batch's facts into its own partition; return all facts."""
+def _record(facts: DataFrame, path: str, epoch: int, *within: str) -> DataFrame:
+    """Write this batch's facts into partitions of its own, below those of the
+    columns ``within``; return all facts."""
     (
         facts.withColumn(EPOCH, F.lit(epoch)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(path)
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*within, EPOCH).parquet(path)
     )
     return facts.sparkSession.read.parquet(path).drop(EPOCH)
 
 
 def start_view_spike_alerts(
-    videos: DataFrame, path: str, warehouse: str, checkpoint: str, ratio: float = 1.5
+    videos: DataFrame, path: str, checkpoint: str, ratio: float = 1.5
 ) -> StreamingQuery:
     """Alerts when a video's views grow by ``ratio`` between consecutive snapshots."""
     facts_path = f"{path}__snapshots"
@@ -53,7 +57,7 @@ def start_view_spike_alerts(
             .withColumn("growth", F.col("view_count") / F.col("prev_view_count"))
             .select("video_id", "created_at", "prev_created_at", "view_count", "prev_view_count", "growth")
         )
-        sink.upsert_by_key(alerts, path, ["video_id"], warehouse, replaced=touched)
+        sink.record_changes(alerts, path, SPIKE_KEYS, epoch, replaced=touched)
 
     return (
         videos.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -62,7 +66,7 @@ def start_view_spike_alerts(
 
 
 def start_hourly_category_counts(
-    videos: DataFrame, categories: DataFrame, path: str, warehouse: str, checkpoint: str
+    videos: DataFrame, categories: DataFrame, path: str, checkpoint: str
 ) -> StreamingQuery:
     """Per (hour, category name): distinct videos, joined rows and distinct runs.
 
@@ -72,13 +76,14 @@ def start_hourly_category_counts(
     names = small_side(categories.select("category_id", "category_name"))
     joined = videos.where(F.col("created_at").isNotNull()).join(names, "category_id", "left")
     facts_path = f"{path}__facts"
-    keys = ["window_start", "category_name"]
+    keys = COUNT_KEYS
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         facts = batch.groupBy(
             hour_floor(F.col("created_at")).alias("window_start"), "category_name", "video_id", "created_at"
-        ).agg(F.count("*").alias("n"))
-        everything = _record(facts, facts_path, epoch)
+        ).agg(F.count("*").alias("n")).withColumn("day", F.to_date("window_start"))
+        days = [r["day"] for r in facts.select("day").distinct().collect()]
+        everything = _record(facts, facts_path, epoch, "day").where(F.col("day").isin(days))
         touched = facts.select(*keys).distinct()
         cond = None
         for k in keys:
@@ -89,7 +94,7 @@ def start_hourly_category_counts(
             F.sum("n").cast("long").alias("joined_rows"),
             F.count_distinct("created_at").alias("runs"),
         )
-        sink.upsert_by_key(counts, path, keys, warehouse)
+        sink.record_changes(counts, path, keys, epoch)
 
     return (
         joined.writeStream.outputMode("append").foreachBatch(per_batch).option("checkpointLocation", checkpoint)

@@ -16,17 +16,20 @@ from trendlens.operators.comments import IDENTITY
 from trendlens.sinks import tables as sink
 
 
+RATE_KEYS = ["video_id", "window_start"]
+
+
 def _first_sightings(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("published_at").isNotNull()).dropDuplicates(IDENTITY)
 
 
 def start_comment_rate_sliding(
-    comments: DataFrame, path: str, warehouse: str, checkpoint: str, size: str = "60 minutes", slide: str = "15 minutes"
+    comments: DataFrame, path: str, checkpoint: str, size: str = "60 minutes", slide: str = "15 minutes"
 ) -> StreamingQuery:
     """Distinct new comments per video in sliding windows of publish time.
 
-    Update mode: each micro-batch emits the windows it changed, which are
-    upserted into the sink by (video_id, window_start).
+    Update mode: each micro-batch emits the windows it changed, which
+    replace these windows in the sink (``RATE_KEYS``).
     """
     counts = (
         _first_sightings(comments)
@@ -36,7 +39,7 @@ def start_comment_rate_sliding(
     )
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        sink.upsert_by_key(batch, path, ["video_id", "window_start"], warehouse)
+        sink.record_changes(batch, path, RATE_KEYS, epoch)
 
     return (
         counts.writeStream.outputMode("update").foreachBatch(per_batch)
@@ -75,13 +78,13 @@ def start_comment_bursts(comments: DataFrame, path: str, checkpoint: str, gap_mi
     )
 
 
-def start_dedup_comments(comments: DataFrame, path: str, warehouse: str, checkpoint: str) -> StreamingQuery:
+def start_dedup_comments(comments: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """One row per comment identity with its earliest stored run and like count.
 
     A streaming aggregation keeps, per identity, the row with the smallest
     ``created_at`` (the greatest like count among rows at that stamp). A late
-    run with an older stamp updates its identity's row; the sink is upserted
-    by identity, so it never holds two rows for one comment.
+    run with an older stamp replaces its identity's row in the sink, so a reader
+    never sees two rows for one comment.
     """
     first = F.min(F.struct(F.col("created_at"), F.col("like_count").isNull().alias("no_like"), (-F.col("like_count")).alias("neg_like")))
     rows = comments.groupBy(*IDENTITY).agg(first.alias("f")).select(
@@ -89,7 +92,7 @@ def start_dedup_comments(comments: DataFrame, path: str, warehouse: str, checkpo
     )
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        sink.upsert_by_key(batch, path, IDENTITY, warehouse)
+        sink.record_changes(batch, path, IDENTITY, epoch)
 
     return (
         rows.writeStream.outputMode("update").foreachBatch(per_batch)
