@@ -239,12 +239,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
     nodes = shared.select("node", "size").distinct()
     clusters = connected_components(nodes, candidates).join(nodes, "node").withColumnRenamed("component", "cluster")
+    # Strips are laid out over the sizes that occur in a cluster, not over its
+    # rows: those of one size are spread evenly over the stretch they fill.
     whole = Window.partitionBy("cluster")
-    clusters = (
-        clusters.withColumn("grams", F.sum("size").over(whole)).withColumn("members", F.count("*").over(whole))
-        .withColumn("strip", F.floor(F.sum("size").over(whole.orderBy("size", "node")) / TILE_GRAMS))
+    sizes = clusters.groupBy("cluster", "size").agg(F.count("*").alias("rows")).withColumn("filled", F.col("size") * F.col("rows"))
+    sizes = sizes.select(
+        "cluster", "size", "filled", F.sum("filled").over(whole).alias("grams"), F.sum("rows").over(whole).alias("members"),
+        (F.sum("filled").over(whole.orderBy("size")) - F.col("filled")).alias("before"),
+    ).where("members > 1")
+    place = F.col("before") + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20) * F.col("filled")
+    clusters = stored(
+        clusters.join(sizes, ["cluster", "size"]).select("node", "size", "cluster", "grams", F.floor(place / TILE_GRAMS).alias("strip")),
+        "ngram_join",
     )
-    clusters = stored(clusters.where("members > 1").drop("members"), "ngram_join")
     members = small_side(clusters.withColumnRenamed("node", "doc_id"))
     texts = stored(docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"]), "ngram_join")
     nodes = clusters.select("node")
