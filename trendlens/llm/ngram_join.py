@@ -294,11 +294,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near copies, that with the
     smallest doc_id, and all its columns. Documents without words all stay, but
-    a doc_id occurs once."""
-    groups = near_duplicates(docs)
+    a doc_id occurs once.
+
+    ``words`` and ``percent`` say what a near copy is, as in ``near_duplicates``.
+    The defaults also catch copies with a few scattered changes or an added
+    passage, which should not be trained on twice."""
+    groups = near_duplicates(docs, words, percent)
     copies = groups.where("doc_id != component_id").select("doc_id")
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "ngram_join")
     single = docs.join(copies.union(repeated), "doc_id", "left_anti")
