@@ -59,6 +59,28 @@ def test_stopped_batch_is_finished_when_the_input_has_grown(spark, sf001, scratc
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and want.count() > 0
 
 
+@pytest.mark.parametrize("stop_at", ["popular_video", "video_comment"])
+def test_stopped_batch_is_finished_when_its_responses_have_left_the_input(spark, sf001, scratch, monkeypatch, stop_at):
+    responses = Tables(spark, sf001).responses
+    gone = responses.where("entity = 'video'").agg(F.min("response_id")).first()[0]
+    write = ingest._write_batch
+
+    def stop(df, path, partitions):
+        if path.endswith(stop_at):
+            raise RuntimeError("stopped")
+        write(df, path, partitions)
+
+    monkeypatch.setattr(ingest, "_write_batch", stop)
+    with pytest.raises(RuntimeError):
+        ingest.ingest_batch(spark, responses, f"{scratch}/h")
+    monkeypatch.undo()
+    ingest.ingest_batch(spark, responses.where(F.col("response_id") != gone), f"{scratch}/h")
+    ingest.ingest_batch(spark, responses, f"{scratch}/once")
+    for name in ("popular_video", "video_comment"):
+        got, want = (ingest.read_history(spark, f"{scratch}/{h}", name) for h in ("h", "once"))
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and want.count() > 0
+
+
 def test_categories_come_with_the_first_batch_that_has_any(spark, sf001, scratch):
     responses = Tables(spark, sf001).responses
     ingest.ingest_batch(spark, responses.where("entity != 'category'"), scratch)
