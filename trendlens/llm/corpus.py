@@ -11,7 +11,7 @@ from bisect import bisect_left
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.session import new_run_dir
@@ -44,6 +44,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A key for documents whose doc_id may be null or repeated; only rows that
+    agree in both doc_id and text share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def crc32_mod(column: str, modulus: int):
     """crc32 of a column's text form, modulo ``modulus``; splits off held-out rows."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

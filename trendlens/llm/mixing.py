@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.corpus import WORD, documents, stored
+from trendlens.llm.corpus import WORD, documents, row_key, stored
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -98,9 +98,9 @@ def _plan(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"source": group["source"], "size": group["size"], "take": chosen})
 
 
-def _first_of_each(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
+def _first_of_each(rows: DataFrame, keys: list[str], order: Column, ties: list[str]) -> DataFrame:
     """``rows`` with ``picked``: whether the row is among the first ``take`` of
-    its keys by ``order``, a hash. Rows are ranked within cells of the hash and
+    its keys by ``order``, a hash, and then ``ties``. Rows are ranked within cells of the hash and
     the cells are counted first, so a key with many rows is ranked by many tasks."""
     celled = rows.withColumn("_order", order).withColumn("_cell", F.pmod(F.shiftright("_order", 20), F.lit(RANK_CELLS)))
     cells = celled.groupBy(*keys, "_cell").count()
@@ -111,24 +111,28 @@ def _first_of_each(rows: DataFrame, keys: list[str], order: Column) -> DataFrame
         cells = cells.withColumnRenamed(c, f"_k{c}")
         same = F.col(c).eqNullSafe(F.col(f"_k{c}"))
         match = same if match is None else match & same
-    rank = F.row_number().over(Window.partitionBy(*keys, "_cell").orderBy("_order", "doc_id"))
+    rank = F.row_number().over(Window.partitionBy(*keys, "_cell").orderBy("_order", *ties))
     return celled.join(cells, match).withColumn("picked", F.col("_before") + rank <= F.col("take"))
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, seed: int = SEED
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_REPEATS, seed: int = SEED,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, copies, taken.
 
     ``size`` is the number of words, ``copies`` how often the mix takes the
     document (0 to ``most``) and ``taken`` the words it takes of it.
 
-    ``docs`` needs doc_id, text and source; other columns are ignored. A null
+    ``docs`` needs doc_id, text and source; of its other columns, those named in
+    ``keep`` are returned too. A null
     text has no words and adds none; null sources form one source. Repeated rows
     are separate documents. An empty table gives an empty result.
     """
     sized = stored(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")),
+        docs.select(
+            "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"), *keep
+        ),
         "mixing",
     )
     lengths = sized.groupBy("source", "size").count()
@@ -148,19 +152,20 @@ def mix_sources(
     )
     planned = F.col("source").eqNullSafe(F.col("_plan_source")) & (F.col("size") == F.col("_plan_size"))
     rows = sized.join(own, same).join(plan, planned, "left").withColumn("take", F.coalesce("take", F.lit(0)))
-    rows = _first_of_each(rows, ["source", "size"], F.xxhash64(F.lit(seed), "doc_id"))
+    rows = _first_of_each(rows, ["source", "size"], F.xxhash64(F.lit(seed), "doc_id"), ["doc_id", *keep])
     copies = F.least(F.col("passes") + F.col("picked").cast("int"), F.lit(most))
     return rows.select(
         "doc_id", "size", F.col("total").alias("source_size"), "target", copies.cast("int").alias("copies"),
-        (copies * F.col("size")).cast("bigint").alias("taken"),
+        (copies * F.col("size")).cast("bigint").alias("taken"), *keep,
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as often as the mix takes each, with all their columns. Rows that
-    share a doc_id are taken equally often."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    rows = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    share both doc_id and text are taken equally often."""
+    keyed = docs.withColumn("_row", row_key())
+    copies = mix_sources(keyed, keep=("_row",)).groupBy("_row").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    rows = keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return rows.select(*docs.columns)
 
 

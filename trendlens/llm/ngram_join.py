@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.corpus import documents, mix, stored, utf8, window_hashes, word_hashes
+from trendlens.llm.corpus import documents, mix, row_key, stored, utf8, window_hashes, word_hashes
 from trendlens.operators.graph import connected_components
 from trendlens.operators.joins import small_side
 
@@ -297,16 +297,23 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near copies, that with the
     smallest doc_id, and all its columns. Documents without words all stay, but
-    a doc_id occurs once.
+    rows with the same doc_id and text occur once. A doc_id may be null or shared
+    by different texts.
 
     ``words`` and ``percent`` say what a near copy is, as in ``near_duplicates``.
     The defaults also catch copies with a few scattered changes or an added
     passage, which should not be trained on twice."""
-    groups = near_duplicates(docs, words, percent)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "ngram_join")
-    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
-    again = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    rows = docs.withColumn("_row", row_key())
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id"), "ngram_join")
+    ids = rows.select("_row", F.col("doc_id").isNull().alias("unnamed"), "doc_id").distinct()
+    first = groups.distinct().join(ids, "_row").groupBy("component_id").agg(
+        F.min(F.struct("unnamed", "doc_id", "_row")).alias("first")
+    )
+    copies = stored(groups.select("_row").distinct().join(first.select("first._row"), "_row", "left_anti"), "ngram_join")
+    repeated = stored(groups.groupBy("_row").count().where("count > 1").select("_row"), "ngram_join")
+    single = rows.join(copies.union(repeated), "_row", "left_anti")
+    again = rows.join(repeated, "_row", "left_semi").join(copies, "_row", "left_anti").dropDuplicates(["_row"])
     return single.unionByName(again).select(*docs.columns)
 
 
