@@ -1,8 +1,10 @@
 """Trained classifiers against labels they never saw."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from trendlens.llm import language, toxicity
+from trendlens.llm import language, text_quality, toxicity
 
 
 def test_toxicity_on_held_out_labels(spark, data_root, odd_docs, no_docs):
@@ -38,3 +40,25 @@ def test_codewords_differ():
     for n in (1, 2, 4, 6, 40):
         code = language.codewords(n)
         assert len({tuple(row) for row in code}) == n == len(code)
+
+
+def test_quality_on_held_out_labels(spark, data_root, odd_docs, no_docs):
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = text_quality.run_score_quality(spark, folder).join(labels, "doc_id").where("held_out and quality is not null")
+    count = {(r.quality, r.predicted): r["count"] for r in rows.groupBy("quality", "predicted").count().collect()}
+    assert count[1, 1] / (count[1, 1] + count.get((1, 0), 0)) > 0.98
+    assert count[0, 0] / (count[0, 0] + count.get((0, 1), 0)) > 0.9
+    none = labels.limit(0)
+    assert text_quality.score_quality(odd_docs, none).where("score = 0.5 and held_out is not null").count() == odd_docs.count()
+    assert text_quality.score_quality(no_docs, none).count() == 0
+
+
+def test_stretches_of_a_long_text_give_the_same_features(monkeypatch):
+    text = "Größe 한국 ab ab ab " * 40
+    whole, score = text_quality.features(text), text_quality.score_text(text, np.arange(2 * text_quality.BUCKETS + 1, dtype=np.float32) / 1e6)
+    monkeypatch.setattr(text_quality, "STRETCH", 7)
+    parts = text_quality.features(text)
+    assert (whole[0] == parts[0]).all() and np.allclose(whole[1], parts[1]) and whole[1].sum() == pytest.approx(1)
+    table = np.arange(2 * text_quality.BUCKETS + 1, dtype=np.float32) / 1e6
+    assert text_quality.score_text(text, table) == pytest.approx(score)
