@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ CAPACITY = 2048
 END_ID = 0
 RANK_CELLS = 1024
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+# Documents tokenized before their pieces leave the task.
+AT_ONCE = 250
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -41,23 +43,29 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
         definition = file.read()
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([END_ID], dtype="<u4").tobytes()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = TextEncoder(shared.value)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = (encode(text) if isinstance(text, str) and text else b"") + end
-                total, at, piece = len(ids) // 4, 0, 0
-                while at < total:
-                    size = min(total, capacity) if at else (total % capacity or capacity)
-                    part = ids[4 * at: 4 * (at + size)]
-                    rows.append((doc_id, piece, at, size, zlib.crc32(part), *([np.frombuffer(part, "<i4")] * with_ids)))
-                    at, piece = at + size, piece + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
-
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECES + ", ids array<int>" * with_ids)
+            kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+            for first in range(0, batch.num_rows, AT_ONCE):
+                part = batch.slice(first, AT_ONCE).to_pydict()
+                rows = []
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    ids = (encode(text) if text else b"") + end
+                    total, at, piece = len(ids) // 4, 0, 0
+                    while at < total:
+                        size = min(total, capacity) if at else (total % capacity or capacity)
+                        cut = ids[4 * at: 4 * (at + size)]
+                        rows.append((doc_id, piece, at, size, zlib.crc32(cut), *([np.frombuffer(cut, "<i4")] * with_ids)))
+                        at, piece = at + size, piece + 1
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+    schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
+    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:

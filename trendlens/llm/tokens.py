@@ -8,12 +8,13 @@ and line ends between words, or with special tokens, go to the tokenizer whole.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 import numpy as np
 
-# Words whose ids a worker keeps; frequent words come early, so later ones are
-# encoded each time once the store is full.
-KEPT_WORDS = 400_000
+# Characters of words whose ids a worker keeps, about 20 bytes of memory each;
+# frequent words come early, so later ones are encoded each time once it is full.
+KEPT_CHARACTERS = 1_500_000
 
 # How the byte-level tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +35,7 @@ class WordIds(dict):
     def __init__(self, encode, special: list[str]):
         super().__init__()
         self.encode, self.special = encode, special
+        self.room = KEPT_CHARACTERS
 
     def ids(self, text: str) -> bytes | None:
         word = text.lstrip(" ").removeprefix("\n")
@@ -43,7 +45,8 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes | None:
         found = self.ids(word if word[:1] == "\n" else " " + word)
-        if len(self) < KEPT_WORDS:
+        if self.room >= len(word):
+            self.room -= len(word) + 1
             self[word] = found
         return found
 
@@ -53,9 +56,8 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_str(definition)
+        self.definition = definition
         spec, symbols = json.loads(definition), _byte_of_symbol()
         special = [t["content"] for t in spec.get("added_tokens", [])]
         ranks = {bytes(symbols[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
@@ -63,6 +65,13 @@ class TextEncoder:
             tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary, special
         )
 
+    @cached_property
+    def whole(self):
+        """The tokenizer itself; many tasks never meet a text that needs it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition)
+
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         first, *rest = text.replace("\n", " \n").split(" ")

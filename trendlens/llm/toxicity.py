@@ -27,6 +27,8 @@ from trendlens.llm.corpus import crc32_mod, documents, stored, utf8
 # At most this many labelled documents train the model.
 TRAIN_ROWS = 8_000
 LEXICON_ROWS = 20_000
+# Words whose weights a task keeps, about 100 bytes each.
+KEPT_WORDS = 100_000
 REJECT_AT = 0.3
 FOLDS = 2
 
@@ -66,7 +68,7 @@ class Lexicon(dict):
 
     def __missing__(self, word: str) -> float:
         weight = max((self.learned.get(m, 0.0) for m in marks(word)), default=0.0)
-        if len(self) < 400_000:
+        if len(self) < KEPT_WORDS:
             self[word] = weight
         return weight
 
@@ -169,9 +171,10 @@ class ToxicityModel:
         """Features of a text column, with the lexicon that did not see the row's fold."""
         shared = self.shared
 
-        def rows(texts: pd.Series, folds: pd.Series) -> pd.Series:
+        def rows(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
             lexicons = [Lexicon(learned) for learned in shared.value]
-            return pd.Series([describe(t, lexicons[f]) for t, f in zip(texts, folds)])
+            for texts, folds in batches:
+                yield pd.Series([describe(t, lexicons[f]) for t, f in zip(texts, folds)])
 
         return F.pandas_udf(rows, "array<double>")(F.col(text), F.col(fold) if fold else F.lit(FOLDS))
 
