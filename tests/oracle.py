@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "api_response", "popular_video", "video_comment", "video_category",
-    "sentiment_term", "emotion_term", "labelled_comment",
+    "sentiment_term", "emotion_term", "labelled_comment", "thread_response",
 ]
 
 

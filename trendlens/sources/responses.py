@@ -63,7 +63,7 @@ def path_of(item: str, dotted: str) -> Column:
     return F.expr(f"try_variant_get({item}, '$.{dotted}')")
 
 
-def _variant_string(v: Column) -> Column:
+def as_text(v: Column) -> Column:
     """A present leaf as text; a JSON null as NULL."""
     return F.when(
         F.schema_of_variant(v) != "VOID", F.try_variant_get(v, "$", "string")
@@ -116,7 +116,7 @@ def flatten(responses: DataFrame, entity: str) -> DataFrame:
         elif name in INSTANTS:
             cols.append(as_instant(v).alias(name))
         else:
-            cols.append(_variant_string(v).alias(name))
+            cols.append(as_text(v).alias(name))
     cols.append(F.col("fetched_at"))
     return accepted.select(*cols)
 

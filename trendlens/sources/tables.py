@@ -21,6 +21,11 @@ SCHEMAS: dict[str, str] = {
         "params array<struct<name: string, value: string>>, video_id string, "
         "status int, body string, fetched_at timestamp"
     ),
+    "thread_response": (
+        "response_id bigint, entity string, request_url string, "
+        "params array<struct<name: string, value: string>>, video_id string, "
+        "status int, body string, fetched_at timestamp"
+    ),
     "popular_video": (
         "video_id string, title string, thumbnail_url string, category_id string, "
         "view_count bigint, comment_count bigint, like_count bigint, "
@@ -33,6 +38,7 @@ SCHEMAS: dict[str, str] = {
     "video_category": f"category_id string, category_name string, {STAMPS}",
     "sentiment_term": "term string, weight int",
     "emotion_term": "term string, label string, weight int",
+    "morpheme": "surface string, tag string, cost int",
     "labelled_comment": (
         "sample_id bigint, text string, lang string, sentiment string, emotion string"
     ),
