@@ -14,9 +14,10 @@ is shuffled, so a rebuild costs one hour of data however long the history grows.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.time import ts_lit, whole_seconds
@@ -128,16 +129,26 @@ def build_comment_analysis(
     return sink.publish(mart, warehouse or warehouse_dir(spark), "comment_analysis")
 
 
+def publish_labelled(mart: DataFrame, sentiment_terms: DataFrame, emotion_terms: DataFrame, warehouse: str, now: datetime) -> tuple[DataFrame, int]:
+    """Label a comment mart and publish it as ``comment_analysis``; returns the
+    stored rows and their number, which is counted while they are written."""
+    counted = Observation("comment_analysis")
+    labelled = labelled_mart(mart, sentiment_terms, emotion_terms, now).observe(counted, F.count(F.lit(1)).alias("rows"))
+    stored = sink.publish(labelled, warehouse, "comment_analysis")
+    log.info("comment_analysis labelled: %d rows", counted.get["rows"])
+    return stored, counted.get["rows"]
+
+
 def label_comments(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Replace ``comment_analysis`` by the labelled rows of the newest hour."""
-    now = now or run_clock()
+    """Rebuild the table ``comment_analysis``, then read it and replace it by its
+    labelled rows. Until those are complete, readers find the unlabelled ones."""
+    now, warehouse = now or run_clock(), warehouse or warehouse_dir(spark)
     t = Tables(spark, tables_dir)
-    labelled = labelled_mart(comment_analysis_mart(t.comments, now), t.sentiment_terms, t.emotion_terms, now)
-    stored = sink.publish(labelled, warehouse or warehouse_dir(spark), "comment_analysis")
-    log.info("comment_analysis labelled: %d rows", stored.count())
-    return stored
+    build_comment_analysis(spark, tables_dir, warehouse, now)
+    mart = sink.current(spark, warehouse, "comment_analysis").select(*COMMENT_ANALYSIS_COLUMNS)
+    return publish_labelled(mart, t.sentiment_terms, t.emotion_terms, warehouse, now)[0]
 
 
 def word_tokens(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
@@ -152,3 +163,61 @@ def build_word_tokens(
 ) -> DataFrame:
     """Rebuild and publish ``word_token``; the marts it is made from stay as they are."""
     return sink.publish(word_tokens(spark, tables_dir, now), warehouse or warehouse_dir(spark), "word_token")
+
+
+@dataclass
+class Marts:
+    """The stored rows of the three marts and the number of labelled comments."""
+
+    video_metadata: DataFrame
+    comment_analysis: DataFrame
+    word_token: DataFrame
+    labelled_rows: int
+
+
+def publish_all(
+    videos: DataFrame, comments: DataFrame, categories: DataFrame, sentiment_terms: DataFrame, emotion_terms: DataFrame,
+    warehouse: str, now: datetime,
+) -> Marts:
+    """Rebuild and publish all marts from one history with one ``now``. The tokens are
+    made from the stored marts, so the newest hour is read and numbered once."""
+    video_mart = sink.publish(video_metadata_mart(videos, categories, now), warehouse, "video_metadata")
+    comment_mart, rows = publish_labelled(comment_analysis_mart(comments, now), sentiment_terms, emotion_terms, warehouse, now)
+    tokens = sink.publish(word_token_table(video_mart, comment_mart, now), warehouse, "word_token")
+    return Marts(video_mart, comment_mart, tokens, rows)
+
+
+PROFILE = "table_name string, column_name string, rows bigint, nulls bigint, distinct_values bigint"
+
+
+def column_profile(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per column of the named tables, as readers of the names see them: rows,
+    nulls and different values. An empty table still lists its columns."""
+    profile = spark.createDataFrame([], PROFILE)
+    for name in names:
+        table = spark.table(name)
+        figures = table.agg(
+            F.count("*").alias("rows"),
+            *[F.struct(F.count(c).alias("filled"), F.count_distinct(c).alias("distinct")).alias(f"of_{c}") for c in table.columns],
+        )
+        columns = F.array(*[
+            F.struct(
+                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("rows"),
+                (F.col("rows") - F.col(f"of_{c}.filled")).alias("nulls"), F.col(f"of_{c}.distinct").alias("distinct_values"),
+            )
+            for c in table.columns
+        ])
+        profile = profile.unionByName(figures.select(F.explode(columns).alias("c")).select("c.*"))
+    return profile
+
+
+def publish_marts(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Rebuild and publish all marts, then profile what readers of their names see."""
+    t = Tables(spark, tables_dir)
+    publish_all(
+        t.videos, t.comments, t.categories, t.sentiment_terms, t.emotion_terms,
+        warehouse or warehouse_dir(spark), now or run_clock(),
+    )
+    return column_profile(spark, ["video_metadata", "comment_analysis", "word_token"])

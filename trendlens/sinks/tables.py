@@ -43,9 +43,9 @@ def publish(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     The rows go to a folder of their own, and only when they are complete does a
     new entry in the table's version log point to it. ``df`` may read the table
     it replaces; a stop at any moment leaves the old version current and whole,
-    and results that still read an old version stay readable. The session's
-    catalog table of that name is switched as well, so ``spark.table(name)``
-    reads the new version.
+    and results that still read an old version stay readable. Readers that go by
+    name use a view, which one step of the catalog moves to the new version: they
+    find the old rows or the new ones, and never a missing or partial table.
 
     Old versions are never deleted here. Let the storage's lifecycle rule remove
     folders that are older than the longest running reader.
@@ -56,8 +56,9 @@ def publish(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     log = f"{table_location(warehouse, VERSIONS)}/{name}"
     last = max((r["version"] for r in _versions(spark, log)), default=0)
     spark.createDataFrame([(last + 1, folder)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(log)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=folder, source="parquet")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE `{name}`")  # left by a version that published tables
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{folder}`")
     return spark.read.schema(df.schema).parquet(folder)
 
 
