@@ -36,6 +36,10 @@ def test_language_on_held_out_documents(spark, data_root, odd_docs, no_docs):
     assert language.identify_languages(no_docs).count() == 0
 
 
+def test_superscripts_and_fractions_are_no_letters():
+    assert not language.has_letter("½ ² 5 ①") and language.has_letter("5 µ")
+
+
 def test_codewords_differ():
     for n in (1, 2, 4, 6, 40):
         code = language.codewords(n)

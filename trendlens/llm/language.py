@@ -9,7 +9,6 @@ which two codewords are nearly as good are flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import product
 
@@ -27,7 +26,11 @@ SLICE_BYTES = 1 << 20
 RIDGE = 1e-3
 AMBIGUOUS = 0.2
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """True if any character is a letter; superscripts and fractions are none."""
+    return any(map(str.isalpha, text))
 
 
 def ngram_frequencies(text: str) -> np.ndarray:
@@ -78,7 +81,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, confidence from 0 to 1, whether another is nearly as likely)."""
-        if not isinstance(text, str) or not LETTER.search(text):
+        if not isinstance(text, str) or not has_letter(text):
             return UNDETERMINED, 0.0, True
         margins = (ngram_frequencies(text) - self.mean) @ self.weights
         loss = (np.logaddexp(0, -4 * self.code * margins) * self.reliability).sum(axis=1) / self.reliability.sum()
@@ -101,7 +104,7 @@ def train(docs: DataFrame, rows: int = TRAIN_ROWS) -> LanguageModel | None:
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[[bool(LETTER.search(t)) for t in batch["text"]]]
+            batch = batch[[has_letter(t) for t in batch["text"]]]
             yield pd.DataFrame({
                 "lang": batch["lang"], "f": [ngram_frequencies(t).astype("<f4").tobytes() for t in batch["text"]]
             })

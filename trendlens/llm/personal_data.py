@@ -35,9 +35,10 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Stretches of digits and their separators, where the field looks for spans.
-REGION = re.compile(r"[+(]*[0-9](?:[\x20().+/-]{0,3}[0-9]){6,}+")
+REGION = re.compile(r"(?<![+(])[+(]*+[0-9](?:[\x20().+/-]{0,3}[0-9]){6,}+")
 GROUP = re.compile(r"[+(]*[0-9]+\)?")
 MOST_GROUPS = 6  # digit groups in one span
+STRETCH = 64  # digit groups decoded at once
 HINTS = re.compile(r"(phone|call|tel|fax|mobile|card|visa|credit|ip|host|server)\W*\Z", re.IGNORECASE)
 
 
@@ -176,7 +177,8 @@ def region_spans(text: str, groups: list[tuple[int, int]], before: str) -> dict:
 
 def train(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> SpanField:
     """The field learned from up to ``TRAIN_REGIONS`` different regions of about
-    ``train_docs`` documents, tagged by their base spans."""
+    ``train_docs`` documents, tagged by their base spans. Tables of numbers (regions of
+    more than 18 groups) are searched but not learned from."""
     share = min(1.0, train_docs / max(1, docs.count()))
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,13 +209,18 @@ def all_personal_data(text: str, field: SpanField) -> tuple[list[Span], list[Spa
     base, added = base_personal_data(text), []
     taken = Covered(base)
     for before, groups in regions(text):
-        # A region is decoded in stretches, so a long table of numbers takes linear time.
-        for at in range(0, len(groups), 64):
-            part = groups[at: at + 64]
-            for a, b, kind in field.decode(len(part), region_spans(text, part, before if not at else "")):
-                start, end = part[a][0], part[b - 1][1]
+        # A long region is decoded in stretches that overlap by the longest span, so
+        # every span lies whole in one of them.
+        at = 0
+        while at < len(groups):
+            part = groups[at: at + STRETCH]
+            stop = len(part) if at + STRETCH >= len(groups) else STRETCH - MOST_GROUPS
+            spans = field.decode(len(part), region_spans(text, part, before if not at else text[max(0, part[0][0] - 16): part[0][0]]))
+            for a, b, kind in [s for s in spans if s[0] < stop]:
+                start, end, stop = part[a][0], part[b - 1][1], max(stop, b)
                 if not taken.overlaps(start, end):
                     added.append((kind, start, end))
+            at += stop
     return base, added
 
 

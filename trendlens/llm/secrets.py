@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import Covered, documents
@@ -28,6 +28,8 @@ from trendlens.llm.corpus import Covered, documents
 Span = tuple[str, int, int]
 
 TRAIN_DOCS = 4_000
+# Different runs of tokens that train the field, with and without secrets in turn.
+TRAIN_RUNS = 400
 KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -168,19 +170,22 @@ def learn_examples(texts: pd.Series) -> Counter:
     return examples
 
 
-def train(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> ChainField:
-    """The field learned from the base spans of about ``train_docs`` documents."""
+def train(docs: DataFrame, train_docs: int = TRAIN_DOCS, train_runs: int = TRAIN_RUNS) -> ChainField:
+    """The field learned from the base spans of about ``train_docs`` documents: from
+    their ``train_runs`` most frequent runs, half of them at most without a secret if
+    there are enough with one."""
     share = min(1.0, train_docs / max(1, docs.count()))
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = learn_examples(batch["text"])
-            yield pd.DataFrame([(repr(k), n) for k, n in found.items()], columns=["run", "n"])
+            yield pd.DataFrame([(repr(k), any(k[1]), n) for k, n in found.items()], columns=["run", "secret", "n"])
 
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= share * (1 << 20)).select("text")
     rows = (
-        chosen.mapInPandas(examples, "run string, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "run").limit(400).collect()
+        chosen.mapInPandas(examples, "run string, secret boolean, n bigint").groupBy("run", "secret").agg(F.sum("n").alias("n"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("secret").orderBy(F.desc("n"), "run")))
+        .orderBy("_rank", F.desc("secret")).limit(train_runs).collect()
     )
     return ChainField(Counter({ast.literal_eval(r["run"]): r["n"] for r in rows}))
 
