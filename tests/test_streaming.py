@@ -150,11 +150,13 @@ def test_incremental_refresh_equals_hourly_refresh(spark, sf001, scratch):
     h1 = f"{scratch}/h1"
     import_history(t.videos, t.comments, t.categories, h1)
     stream = read_stream(spark, folder, "api_response", max_files_per_trigger=1)
-    got = incremental_refresh(spark, stream, h1, f"{scratch}/w1", f"{scratch}/c1", NOW)
+    terms = (t.sentiment_terms, t.emotion_terms)
+    incremental_refresh(spark, stream, h1, f"{scratch}/w1", f"{scratch}/c1", NOW, terms)
     h2 = f"{scratch}/h2"
     import_history(t.videos, t.comments, t.categories, h2)
-    want = hourly_refresh(spark, t.responses, h2, f"{scratch}/w2", t.sentiment_terms, t.emotion_terms, NOW).video_metadata
-    assert _rows(got) == _rows(want)
+    want = hourly_refresh(spark, t.responses, h2, f"{scratch}/w2", *terms, NOW)
+    for name in ("video_metadata", "comment_analysis", "word_token"):
+        assert _rows(sink.current(spark, f"{scratch}/w1", name)) == _rows(getattr(want, name))
 
 
 def test_incremental_refresh_resumes_after_restart(spark, sf001, scratch):
