@@ -78,9 +78,20 @@ def shard(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
-    """Write ``docs`` with a ``shard_id`` column, each shard in a folder of its own."""
-    address = shards.select("doc_id", "shard_id").distinct()
-    docs.drop("shard_id").join(address, "doc_id").repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+    """Write every row of ``docs`` once, each shard in a folder of its own named
+    ``shard_id=s`` and the bits of its address.
+
+    ``shards`` is what ``shard`` gave for the same rows. Rows that share a doc_id, null
+    included, are numbered by the size of their text again; those of equal size may
+    change places, which leaves every shard as large as it was.
+    """
+    copies = Window.partitionBy("doc_id").orderBy(F.coalesce(F.octet_length("text"), F.lit(0)))
+    address = shards.select(
+        F.col("doc_id").alias("_shard_doc"), F.col("copy").alias("_shard_copy"), F.concat(F.lit("s"), "shard_id").alias("shard_id")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_shard_doc")) & (F.col("_doc_copy") == F.col("_shard_copy"))
+    placed = docs.drop("shard_id").withColumn("_doc_copy", F.row_number().over(copies) - 1).join(address, same)
+    placed.drop("_shard_doc", "_shard_copy", "_doc_copy").repartition("shard_id").write.partitionBy("shard_id").parquet(path)
 
 
 def run_shard_documents(spark: SparkSession, folder: str) -> DataFrame:
