@@ -1,7 +1,7 @@
 import json
 
 from trendlens.sources import responses as rs
-from trendlens.sources.fetch import fetch_run
+from trendlens.sources.fetch import REQUEST_SCHEMA, fetch, fetch_run
 
 
 class FakeApi:
@@ -35,3 +35,13 @@ def test_run_requests_comments_of_accepted_videos(spark):
     assert {r.video_id for r in rows if r.entity == "comment"} == {"a"}
     assert len({r.response_id for r in rows}) == 4
     assert rs.flatten_categories(out).count() == 1
+
+
+def test_notes_reach_the_transport_only(spark):
+    requests = spark.createDataFrame(
+        [("video", "u", None, None, "tag-1"), ("video", "u", [("a", "b")], None, None)], REQUEST_SCHEMA + ", note string"
+    )
+    echo = lambda url, params, note: (200 if note else 404, f"{params} {note}")
+    out = fetch(requests, lambda: echo)
+    assert "note" not in out.columns
+    assert sorted((r.status, r.body) for r in out.collect()) == [(200, "[] tag-1"), (404, "[('a', 'b')] None")]

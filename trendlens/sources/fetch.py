@@ -4,7 +4,10 @@ Requests are rows: ``entity, request_url, params, video_id``. A transport is a
 callable ``(url, params) -> (status, body)`` built by a picklable factory once
 per task; requests are spread over tasks and fetched in Arrow batches with
 ``mapInPandas``, so a run's comment requests go out in parallel. The API key
-belongs to the transport and never enters a table.
+belongs to the transport and never enters a table. Requests may have a further
+column ``note`` (string) with what a transport needs beyond the request, such as
+an entity tag or an answer on record; the transport then takes it as a third
+argument. Notes don't enter the result.
 
 A run fetches the most-popular chart, then one comment-thread request per
 accepted chart item (a video listed twice is requested twice; a rejected item
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from trendlens.session import new_run_dir
 from trendlens.sources import responses as rs
 
-Transport = Callable[[str, list[tuple[str, str]]], tuple[int, str]]
+Transport = Callable[..., tuple[int, str]]
 REQUEST_SCHEMA = "entity string, request_url string, params array<struct<name: string, value: string>>, video_id string"
 FETCHED_SCHEMA = REQUEST_SCHEMA + ", status int, body string, fetched_at timestamp"
 
@@ -55,10 +59,11 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport], tasks
         transport = transport_factory()
         for batch in batches:
             statuses, bodies, stamps = [], [], []
-            for url, params in zip(batch["request_url"], batch["params"]):
+            notes = zip(batch.pop("note")) if "note" in batch else repeat(())
+            for url, params, note in zip(batch["request_url"], batch["params"], notes):
                 pairs = [(p["name"], p["value"]) for p in params] if params is not None else []
                 try:
-                    status, body = transport(url, pairs)
+                    status, body = transport(url, pairs, *note)
                 except Exception as exc:
                     status, body = 599, f"transport error: {type(exc).__name__}: {exc}"
                 statuses.append(int(status))
@@ -83,19 +88,36 @@ def fetch_run(
     region: str,
     tasks: int | None = None,
 ) -> DataFrame:
-    """All responses of one run: chart, comments of accepted videos, categories.
+    """All responses of one run: chart, comments of accepted videos, categories."""
+    charts, categories = chart_requests(spark, video_url, region), category_requests(spark, category_url, region)
+    return fetch_charts(charts, categories, comment_url, transport_factory, tasks)
 
-    They are stored under the shared folder and read back, so no request is sent
-    again when the result is used more than once.
+
+def fetch_charts(
+    charts: DataFrame,
+    categories: DataFrame,
+    comment_url: str,
+    transport_factory: Callable[[], Transport],
+    tasks: int | None = None,
+    notes: DataFrame | None = None,
+) -> DataFrame:
+    """All responses to any number of chart requests, to the comment requests that
+    follow from their accepted videos, and to category requests.
+
+    ``notes`` (video_id, note; one row per video) go with the comment requests.
+    The responses are stored under the shared folder and read back, so no request
+    is sent again when the result is used more than once.
     """
+    spark = charts.sparkSession
     run = new_run_dir(spark, "fetch")
 
     def land(responses: DataFrame, name: str) -> DataFrame:
         responses.write.parquet(f"{run}/{name}")
         return spark.read.schema(responses.schema).parquet(f"{run}/{name}")
 
-    charts = land(fetch(chart_requests(spark, video_url, region), transport_factory), "charts")
-    videos = rs.flatten_videos(charts).select("video_id")
-    comments = fetch(comment_requests(videos, comment_url), transport_factory, tasks)
-    categories = fetch(category_requests(spark, category_url, region), transport_factory)
-    return charts.unionByName(land(comments.unionByName(categories), "others"))
+    landed = land(fetch(charts, transport_factory), "charts")
+    requests = comment_requests(rs.flatten_videos(landed).select("video_id"), comment_url)
+    if notes is not None:
+        requests = requests.join(notes, "video_id", "left").select(*requests.columns, "note")
+    comments = fetch(requests, transport_factory, tasks)
+    return landed.unionByName(land(comments.unionByName(fetch(categories, transport_factory)), "others"))
