@@ -163,10 +163,10 @@ def mix_sources(
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as often as the mix takes each, with all their columns. Rows that
     share both doc_id and text are taken equally often."""
-    keyed = docs.withColumn("_row", row_key())
+    keyed = docs.select("doc_id", "text", "source", row_key().alias("_row"))
     copies = mix_sources(keyed, keep=("_row",)).groupBy("_row").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    rows = keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return rows.select(*docs.columns)
+    rows = docs.select(row_key().alias("_row"), F.struct("*").alias("document")).join(copies, "_row")
+    return rows.select("document", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("document.*")
 
 
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -303,10 +303,10 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     ``words`` and ``percent`` say what a near copy is, as in ``near_duplicates``.
     The defaults also catch copies with a few scattered changes or an added
     passage, which should not be trained on twice."""
-    rows = docs.withColumn("_row", row_key())
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    rows = docs.select(row_key().alias("_row"), F.struct("*").alias("document"))
+    groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), words, percent)
     groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id"), "ngram_join")
-    ids = rows.select("_row", F.col("doc_id").isNull().alias("unnamed"), "doc_id").distinct()
+    ids = docs.select(row_key().alias("_row"), F.col("doc_id").isNull().alias("unnamed"), "doc_id").distinct()
     first = groups.distinct().join(ids, "_row").groupBy("component_id").agg(
         F.min(F.struct("unnamed", "doc_id", "_row")).alias("first")
     )
@@ -314,7 +314,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     repeated = stored(groups.groupBy("_row").count().where("count > 1").select("_row"), "ngram_join")
     single = rows.join(copies.union(repeated), "_row", "left_anti")
     again = rows.join(repeated, "_row", "left_semi").join(copies, "_row", "left_anti").dropDuplicates(["_row"])
-    return single.unionByName(again).select(*docs.columns)
+    return single.unionByName(again).select("document.*")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

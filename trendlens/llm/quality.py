@@ -5,7 +5,8 @@ rule takes its threshold from quantile sketches of its own group: the sketches
 are built per task, merged per (language, source), and give an outer fence of
 the upper quartile plus a multiple of the quartile distance. Small groups use
 the merged sketches of their language. The fences are joined back and applied as
-a filter.
+a filter. The mean length of words has a fence on both sides: it differs between
+languages, and both broken-up text and runs of codes fall outside.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ REPEAT_WINDOW = 8
 FENCE = 3.0
 # Rates below these are never an outlier, however uniform their group is.
 LEAST = {"symbol_rate": 0.02, "dup_line_rate": 0.5, "repeat_rate": 0.3}
+# The mean length of words varies more in short texts, so its fence stands further
+# out, and never closer than this many characters.
+LENGTH_FENCE = 5.0
+LEAST_LENGTH_FENCE = 1.0
 # Groups with fewer documents take the fences of their whole language.
 SMALL_GROUP = 100
 
@@ -70,6 +75,7 @@ def _rates() -> dict[str, Column]:
         "symbol_rate": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
         "dup_line_rate": F.col("n_dup_lines") / lines,
         "repeat_rate": F.col("n_repeat_words") / words,
+        "word_length": F.col("word_chars") / words,
     }
 
 
@@ -78,13 +84,14 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: under 20 words, or over 30% of the words in repeated runs of
     eight. Other documents are kept unless their rate of symbols, duplicate
-    lines or repeated words lies beyond the fence of their language and source.
+    lines or repeated words, or the mean length of their words, lies beyond the
+    fence of their language and source.
 
     ``docs`` needs doc_id, text, lang and source; other columns are ignored. A
     null text has no words and fails. Null languages and sources form groups of
     their own. Repeated rows are judged alike; an empty table gives no rows.
     """
-    names, counts = list(LEAST), F.pandas_udf(_counts, COUNTS)
+    names, counts = [*LEAST, "word_length"], F.pandas_udf(_counts, COUNTS)
     rated = stored(
         docs.select("doc_id", "lang", "source", counts("text").alias("c")).select("doc_id", "lang", "source", "c.*")
         .withColumn(
@@ -102,18 +109,20 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         F.expr(f"kll_sketch_get_quantile_double(if(size < {SMALL_GROUP}, all_{n}, {n}), array(0.25D, 0.75D))").alias(n)
         for n in names
     ]
+    length = F.col("word_length")
+    reach = F.greatest(F.lit(LENGTH_FENCE) * (length[1] - length[0]), F.lit(LEAST_LENGTH_FENCE))
     fences = sketches.join(per_language, F.col("lang").eqNullSafe(F.col("_lang"))).select(
         "_lang", F.col("source").alias("_source"), *quartiles
     ).select(
-        "_lang", "_source",
+        "_lang", "_source", (length[0] - reach).alias("shortest"), (length[1] + reach).alias("longest"),
         *[
             F.greatest(F.col(n)[1] + F.lit(FENCE) * (F.col(n)[1] - F.col(n)[0]), F.lit(LEAST[n])).alias(f"most_{n}")
-            for n in names
+            for n in LEAST
         ],
     )
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    inside = F.lit(True)
-    for n in names:
+    inside = F.coalesce(F.col("word_length").between(F.col("shortest"), F.col("longest")), F.lit(True))
+    for n in LEAST:
         inside = inside & (F.col(n) <= F.coalesce(F.col(f"most_{n}"), F.lit(LEAST[n])))
     return rated.join(fences, same_group, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
