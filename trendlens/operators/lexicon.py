@@ -8,7 +8,8 @@ Lexicons are dimension tables of a few hundred terms. When a lexicon has at
 most ``MAP_MAX_TERMS`` distinct lower-cased terms it is folded into a literal
 map, and each row is scored by map lookups inside a single narrow stage: no
 join and no shuffle of the comment table. Spark looks keys up in a literal map
-by scanning them, so the bound is kept small. A larger lexicon takes the other
+by scanning them, so a hash set of the terms first picks the words that have an
+entry, and the bound is kept small. A larger lexicon takes the other
 way: distinct texts are split into words, hash-joined to the lexicon on the
 word and summed per text, then joined back; that path shuffles but has no size
 limit and costs one hash probe per word.
@@ -78,8 +79,8 @@ def with_sentiment(
     text = F.col(text_col)
     if rows is not None:
         lookup = _literal_map([r["key"] for r in rows], [int(r["weight"] or 0) for r in rows], "long")
-        hits = F.transform(F.col(_WORDS), lambda w: F.try_element_at(lookup, w))
-        score = F.aggregate(hits, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("long")))
+        hits = _look_up(lookup, [r["key"] for r in rows])
+        score = F.aggregate(hits, F.lit(0).cast("long"), lambda acc, x: acc + x)
         score = F.when(text.isNotNull(), score)
         return (
             _with_model_words(df, text_col)
@@ -129,10 +130,7 @@ def with_emotion(
             vectors.append(vec)
         zeros = F.array_repeat(F.lit(0).cast("long"), len(labels))
         lookup = _literal_map(keys, vectors, f"array<long>")
-        hits = F.filter(
-            F.transform(F.col(_WORDS), lambda w: F.try_element_at(lookup, w)),
-            lambda v: v.isNotNull(),
-        )
+        hits = _look_up(lookup, keys)
         totals = F.col("_totals")
         best = F.coalesce(F.array_max(totals), F.lit(0).cast("long"))
         winner = F.element_at(F.lit(labels or [""]), F.array_position(totals, best).cast("int"))
@@ -188,6 +186,12 @@ def _text_words(df: DataFrame, text_col: str) -> DataFrame:
     return _with_model_words(texts, _TEXT).select(_TEXT, F.explode(_WORDS).alias("_word"))
 
 
+def _look_up(lookup: Column, keys: list[str]) -> Column:
+    """The map's values for those model words that are among its keys."""
+    known = F.filter(F.col(_WORDS), lambda w: w.isin(keys))
+    return F.transform(known, lambda w: F.try_element_at(lookup, w))
+
+
 def _literal_map(keys: list, values: list, value_type: str) -> Column:
     """A map literal passed as one JSON string; ``from_json`` of a literal is
     folded to a constant, so the plan carries the map once."""

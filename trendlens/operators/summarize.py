@@ -4,8 +4,8 @@ Only cleaned comments of more than 512 words are summarized; shorter ones pass
 unchanged. The summary keeps the best-scoring sentences, scored by the summed
 frequency of their words in the comment, ties by position, that fit within 256
 words, in their original order; if no sentence fits, the first 256 words. The
-sentence scoring runs in an Arrow-batched pandas UDF that sees only the long
-comments: short rows reach it as NULL and are skipped without work.
+sentence scoring runs in an Arrow-batched pandas UDF. Only comments with enough
+characters for so many words go to Python; all others stay in the JVM.
 """
 
 from __future__ import annotations
@@ -56,22 +56,21 @@ def _summary_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else summarize_words(t))
 
 
-def summary_text(text: Column) -> Column:
-    """The text a scoring model reads: the cleaned comment, summarized when it
-    has more than 512 words."""
-    clean = clean_text(text)
-    long_only = F.when(word_count(clean) > SUMMARY_GATE_WORDS, clean)
-    return F.coalesce(_summary_udf(long_only), clean)
-
-
 def summarize_long_comments(comments: DataFrame) -> DataFrame:
     """Every comment row with its model text and whether it was summarized."""
     clean = clean_text(F.col("text_display"))
-    n = word_count(clean)
-    out = comments.select(
-        "video_id", "created_at", "text_display",
-        n.alias("word_count"),
-        (n > SUMMARY_GATE_WORDS).alias("summarized"),
-        summary_text(F.col("text_display")).alias("model_text"),
+    # Cleaning only deletes, and n words take at least 2n - 1 characters.
+    maybe_long = F.coalesce(F.length("text_display") > 2 * SUMMARY_GATE_WORDS, F.lit(False))
+
+    def described(rows: DataFrame, summary: Column) -> DataFrame:
+        n = word_count(F.col("_clean"))
+        return rows.withColumn("_clean", clean).select(
+            "video_id", "created_at", "text_display", n.alias("word_count"),
+            (n > SUMMARY_GATE_WORDS).alias("summarized"), summary.alias("model_text"),
+        )
+
+    long_only = F.when(word_count(F.col("_clean")) > SUMMARY_GATE_WORDS, F.col("_clean"))
+    out = described(comments.where(~maybe_long), F.col("_clean")).unionByName(
+        described(comments.where(maybe_long), F.coalesce(_summary_udf(long_only), F.col("_clean")))
     )
     return out.withColumn("model_words", word_count(F.col("model_text")))
