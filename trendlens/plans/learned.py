@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.text import EDGE_WS, capitalize, clean_text, noun_tokens, words
 from trendlens.operators.comments import IDENTITY
-from trendlens.session import warehouse_dir
+from trendlens.session import new_model_dir
 from trendlens.sources.tables import Tables
 
 SENTIMENT_LABELS = ["Positive", "Negative", "Neutral"]
@@ -106,18 +106,19 @@ def predict(trained: TrainedClassifier, comments: DataFrame) -> DataFrame:
 
 
 def save(trained: TrainedClassifier, path: str) -> None:
-    """Save the fitted pipeline and its held-out accuracy beside it."""
-    trained.model.write().overwrite().save(path)
+    """Save the fitted pipeline in ``path``, which must not exist yet, and its
+    held-out accuracy beside it."""
+    trained.model.save(path)
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(trained.target, trained.accuracy)], "target string, held_out_accuracy double").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{path}_metrics")
+    spark.createDataFrame([(trained.target, trained.accuracy)], "target string, held_out_accuracy double").coalesce(1).write.json(
+        f"{path}_metrics"
+    )
 
 
 def learned_labels(spark: SparkSession, tables_dir: str, target: str, model_dir: str | None = None) -> tuple[DataFrame, float]:
     t = Tables(spark, tables_dir)
     trained = train(t.labelled, target)
-    save(trained, model_dir or f"{warehouse_dir(spark)}/models/learned_{target}")
+    save(trained, model_dir or new_model_dir(spark, f"learned_{target}"))
     log = logging.getLogger(__name__)
     report = log.info if trained.accuracy >= LEAST_ACCURACY[target] else log.warning
     report("learned_%s held-out accuracy: %.4f (at least %.2f expected)", target, trained.accuracy, LEAST_ACCURACY[target])

@@ -68,3 +68,9 @@ def warehouse_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run's own files."""
     return f"{shared_dir(spark)}/trendlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def new_model_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder of the warehouse for a model trained in this run; folders sort
+    by time, and earlier models stay."""
+    return f"{warehouse_dir(spark)}/models/{name}/{run_clock():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
