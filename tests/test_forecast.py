@@ -2,7 +2,7 @@ import os
 from datetime import datetime, timedelta
 from statistics import median
 
-from trendlens.plans.forecast import forecast_views
+from trendlens.plans.forecast import MOST_MEDIAN_ERROR, forecast_views
 from trendlens.sources.responses import flatten_videos
 from trendlens.sources.tables import SCHEMAS, Tables
 
@@ -46,6 +46,13 @@ def test_without_pairs_views_stay(spark):
     assert forecast_views(one.limit(0), charts(spark, [("a", 2, 11)])).count() == 0
 
 
+def test_one_wrong_counter_does_not_spoil_the_model(spark):
+    rows = [(v, h, 1000 * k + 100 * h) for k, v in enumerate("abcdef", 1) for h in range(1, 9)]
+    videos = snapshots(spark, [*rows, ("f", 5, 10**12)])
+    [a] = forecast_views(videos, charts(spark, [("a", 10, 2000)])).collect()
+    assert abs(a.predicted_views / 2000 - 1) <= MOST_MEDIAN_ERROR
+
+
 def test_median_error_on_landed_charts(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.1")
     rows = forecast_views(t.videos, flatten_videos(t.responses)).collect()

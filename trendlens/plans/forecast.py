@@ -2,7 +2,8 @@
 
 A video keeps gaining views at about its last pace, slowing down as it ages. How
 much of the pace remains is learned from all pairs of consecutive snapshots, as a
-linear model that outliers don't sway (Huber loss).
+linear model of the logarithm of the growth, which wrong counters don't sway (Huber
+loss).
 """
 
 from __future__ import annotations
@@ -31,13 +32,14 @@ def _hours(start: Column, end: Column) -> Column:
 
 def view_states(videos: DataFrame) -> DataFrame:
     """Each moment a video was stored with views: its views, and its pace in views an
-    hour since the moment before (null at the first)."""
+    hour since the moment before (null at the first). Views only fall where a counter
+    was wrong, so no pace is below 0."""
     moments = videos.where("view_count > 0").groupBy("video_id", F.col("created_at").alias("at")).agg(
         F.max("view_count").alias("views"), F.max("published_at").alias("published_at")
     )
     earlier = Window.partitionBy("video_id").orderBy("at")
     pace = (F.col("views") - F.lag("views").over(earlier)) / _hours(F.lag("at").over(earlier), F.col("at"))
-    return moments.withColumn("pace", pace)
+    return moments.withColumn("pace", F.when(pace < 0, 0.0).otherwise(pace))
 
 
 def with_last_state(moments: DataFrame, states: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def with_last_state(moments: DataFrame, states: DataFrame) -> DataFrame:
     gap = _hours(F.col("last.at"), F.col("at"))
     age = F.greatest(_hours(F.col("last.published_at"), F.col("last.at")), F.lit(0.0))
     share = F.coalesce(gap / (gap + age), F.lit(0.0))
-    steady = F.coalesce(F.col("last.pace") * gap / F.col("last.views"), F.lit(0.0))
+    steady = F.coalesce(F.log1p(F.col("last.pace") * gap / F.col("last.views")), F.lit(0.0))
     return rows.withColumn("last", F.last("state", ignorenulls=True).over(before)).where(
         "state is null and last is not null"
     ).select(
@@ -64,10 +66,10 @@ def with_last_state(moments: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def train(states: DataFrame) -> PipelineModel | None:
-    """The growth between consecutive states as a share of the views before; None
-    where no video was stored at two moments."""
+    """The growth between consecutive states; None where no video was stored at two
+    moments."""
     pairs = with_last_state(states.select("video_id", "at", "views"), states)
-    pairs = pairs.withColumn("growth", F.col("views") / F.col("last.views") - 1)
+    pairs = pairs.withColumn("growth", F.log(F.col("views") / F.col("last.views")))
     if pairs.isEmpty():
         return None
     regression = LinearRegression(featuresCol="features", labelCol="growth", fitIntercept=False, loss="huber")
@@ -99,7 +101,7 @@ def forecast_views(videos: DataFrame, charts: DataFrame, model_dir: str | None =
         rows = model.transform(rows)
     result = rows.select(
         "video_id", F.col("at").alias("fetched_at"), F.col("last.at").alias("last_seen"), F.col("last.views").alias("last_views"),
-        (F.col("last.views") * (1 + F.greatest("prediction", F.lit(0.0)))).alias("predicted_views"),
+        (F.col("last.views") * F.exp(F.greatest("prediction", F.lit(0.0)))).alias("predicted_views"),
         F.col("views").alias("actual_views"),
     )
     path = new_run_dir(spark, "forecast")
