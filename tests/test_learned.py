@@ -1,5 +1,8 @@
 import os
 
+import pytest
+from pyspark.ml.linalg import DenseMatrix
+
 from trendlens.plans import learned as L
 from trendlens.sources.tables import Tables
 
@@ -21,3 +24,17 @@ def test_learned_emotion_reaches_held_out_accuracy(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.1")
     trained = L.train(t.labelled, "emotion")
     assert trained.accuracy >= 0.55
+
+
+@pytest.mark.parametrize("texts", [["good day", "bad night"], ["good day", "good day"], ["good day"]])
+def test_emotion_model_weighs_only_words_that_vary(spark, texts):
+    rows = [(5 * i + 1, t, "en", "Positive", ["Joy", "Anger"][i]) for i, t in enumerate(texts)]
+    labelled = spark.createDataFrame(rows, "sample_id bigint, text string, lang string, sentiment string, emotion string")
+    trained = L.train(labelled, "emotion")
+    weights = trained.model.stages[-1].coefficientMatrix
+    if len(set(texts)) > 1:
+        assert isinstance(weights, DenseMatrix) and weights.numCols == 8
+    schema = "video_id string, author_display_name string, published_at timestamp, text_display string"
+    got = L.predict(trained, spark.createDataFrame([("v", "a", None, "good day"), ("v", "a", None, "unknown")], schema)).collect()
+    assert {r.text_display: r.emotion for r in got}["good day"] == "Joy" or texts == ["good day", "good day"]
+    assert all(r.emotion in L.EMOTION_LABELS for r in got) and len(got) == 2

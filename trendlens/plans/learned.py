@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,13 +56,19 @@ def _labels(target: str) -> list[str]:
     return SENTIMENT_LABELS if target == "sentiment" else EMOTION_LABELS
 
 
-def _pipeline(target: str) -> Pipeline:
+def _pipeline(target: str, alike: bool = False) -> Pipeline:
+    """The untrained stages; ``alike`` says that all training rows have the same tokens."""
     if target == "sentiment":
         tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES)
         clf = NaiveBayes(smoothing=0.3, modelType="multinomial")
     else:
-        tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES, binary=True)
+        # Only features that vary in the training rows get a weight. Without the others the
+        # weights are stored densely, so a prediction looks up its own words' weights
+        # instead of going through those of all words.
+        tf = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASH_FEATURES, binary=True)
+        varying = VarianceThresholdSelector(featuresCol="hashed", outputCol="features", varianceThreshold=0.0)
         clf = LogisticRegression(maxIter=100, regParam=0.02, family="multinomial")
+        return Pipeline(stages=[tf, clf.setFeaturesCol("hashed")] if alike else [tf, varying, clf])
     return Pipeline(stages=[tf, clf])
 
 
@@ -82,7 +88,7 @@ def train(labelled: DataFrame, target: str) -> TrainedClassifier:
     index = (F.array_position(F.lit(allowed), F.col("gold")) - 1).cast("double")
     rows = with_tokens(rows, "text").withColumn("label", index).persist()
     training = rows.where(F.col("sample_id") % 5 != 0)
-    pipeline = _pipeline(target)
+    pipeline = _pipeline(target, training.select(F.array_sort(F.array_distinct("tokens"))).distinct().limit(2).count() < 2)
     if target == "sentiment":
         nb = pipeline.getStages()[-1]
         grid = ParamGridBuilder().addGrid(nb.smoothing, [0.1, 0.2, 0.3, 0.5, 1.0]).build()
