@@ -97,3 +97,16 @@ def test_near_duplicates_found_on_built_rows(spark):
     assert want and set(want) <= set(got)
     for k, j in want.items():
         assert abs(got[k] - j) < 1e-12
+
+
+def test_near_duplicates_normalize_each_text_once(spark, scratch, monkeypatch, capsys):
+    from trendlens.operators import similarity
+
+    texts = []
+    monkeypatch.setattr(similarity, "similar_pairs", lambda df, *_: texts.append(df))
+    spark.createDataFrame([("one two  three four FIVE",), ("too short",), (None,)], "text_display string").write.parquet(f"{scratch}/c")
+    cm.near_duplicate_comments(spark.read.parquet(f"{scratch}/c"))
+    capsys.readouterr()
+    texts[0].explain()
+    assert capsys.readouterr().out.count("<[^>]+>") == 1
+    assert [r.norm_text for r in texts[0].collect()] == ["one two three four five"]

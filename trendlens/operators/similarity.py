@@ -65,8 +65,8 @@ def similar_pairs(
     """
     ensure_checkpoint_dir(texts.sparkSession)
     docs = (
-        texts.select(F.col(text_col).alias("text"), shingles(F.col(words_col)).alias("sh"))
-        .where(F.size("sh") > 0)
+        texts.where(F.size(words_col) >= SHINGLE_WORDS)
+        .select(F.col(text_col).alias("text"), shingles(F.col(words_col)).alias("sh"))
         .withColumn("id", F.xxhash64("text"))
         .checkpoint()
     )
