@@ -1,5 +1,5 @@
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from trendlens.plans.ingest import import_history
 from trendlens.plans.refresh import hourly_refresh
 from trendlens.sinks import tables as sink
 from trendlens.sources import responses as rs
-from trendlens.sources.tables import Tables
+from trendlens.sources.tables import SCHEMAS, Tables
 from trendlens.streaming import charts, comments, jobs, responses
 from trendlens.streaming.common import read_stream, run_to_end
 from trendlens.streaming.refresh import incremental_refresh
@@ -95,6 +95,19 @@ def test_bursts_equal_batch_sessions(spark, sf001):
     assert _rows(got, want.columns) == _rows(want)
 
 
+def test_bursts_of_a_busy_video_are_kept_by_the_hour(spark, scratch):
+    """The comments are made up for the test: one every five minutes for a day, and a pause of ten minutes."""
+    start = datetime(2026, 3, 1, 22, 58)
+    times = [start + timedelta(minutes=5 * i + (5 if i > 200 else 0)) for i in range(288)]
+    rows = [("v", f"text {i}", f"a{i % 7}" if i < 201 else None, t, None, start, start) for i, t in enumerate(times)]
+    spark.createDataFrame(rows, SCHEMAS["video_comment"]).write.parquet(f"{scratch}/land/video_comment.parquet")
+    run_to_end(comments.start_comment_bursts(read_stream(spark, f"{scratch}/land", "video_comment"), f"{scratch}/sink", f"{scratch}/ck"))
+    got = sorted((r.session_start, r.session_end, r.comments, r.authors) for r in spark.read.parquet(f"{scratch}/sink").collect())
+    pause = timedelta(minutes=10)
+    assert got == [(times[0], times[200] + pause, 201, 7), (times[201], times[-1] + pause, 87, 0)]
+    assert spark.read.parquet(f"{scratch}/sink_parts").agg(F.max("comments")).first()[0] == 12
+
+
 def test_view_spikes_equal_batch_rule_with_late_rows(spark, sf001, scratch):
     t = Tables(spark, sf001)
     folder = _split_files(spark, t.videos, f"{scratch}/land", "popular_video")

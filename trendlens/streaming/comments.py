@@ -8,7 +8,7 @@ count), and only first sightings flow on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,33 +47,63 @@ def start_comment_rate_sliding(
     )
 
 
+def joined_sessions(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Whole sessions from ``parts`` of sessions (video_id, first, last, comments,
+    names), which were cut at full hours.
+
+    Only the times of the parts are put in order per video; the names are counted
+    by session and author, in many tasks also for a video with very many comments.
+    """
+    video = Window.partitionBy("video_id").orderBy("first")
+    apart = F.col("first") >= F.lag("last").over(video) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    begins = F.when(F.coalesce(apart, F.lit(True)), F.col("first"))
+    times = parts.select("video_id", "first", "last", "comments").withColumn("begins", begins)
+    times = times.withColumn("session_start", F.last("begins", ignorenulls=True).over(video))
+    times = times.select(F.col("video_id").alias("video"), F.col("first").alias("part"), "last", "comments", "session_start")
+    same_part = F.col("video_id").eqNullSafe(F.col("video")) & (F.col("first") == F.col("part"))
+    authors = (
+        parts.select("video_id", "first", "names").join(times.select("video", "part", "session_start"), same_part)
+        .select("video_id", "session_start", F.explode("names").alias("name")).distinct()
+        .groupBy("video_id", "session_start").agg(F.count("*").alias("authors"))
+    )
+    whole = times.withColumnRenamed("video", "video_id").select("video_id", "session_start", "last", "comments")
+    return whole.unionByName(authors, allowMissingColumns=True).groupBy("video_id", "session_start").agg(
+        (F.max("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        F.sum("comments").alias("comments"), F.coalesce(F.sum("authors"), F.lit(0)).cast("long").alias("authors"),
+    )
+
+
 def start_comment_bursts(comments: DataFrame, path: str, checkpoint: str, gap_minutes: int = 10) -> StreamingQuery:
     """Session windows of distinct comments per video: a comment joins the
     session when it comes less than ``gap_minutes`` after the previous one.
 
+    The stream keeps sessions per video and hour, so the comments of a popular
+    video are spread over many tasks and no session's state grows beyond an hour.
+    Sessions that go on past a full hour are joined when the result is written.
+
     Spark merges sessions whose gap equals the session gap, so the window gap is
-    one microsecond (the timestamp unit) shorter, and the reported end adds it
-    back: session_end = last comment + gap. Session windows accept late rows
-    only in complete mode, so every trigger writes the full set of sessions and
-    the sink is replaced per batch.
+    one microsecond (the timestamp unit) shorter. Session windows accept late
+    rows only in complete mode, so every trigger writes the full set of sessions
+    and the sink is replaced per batch.
     """
     gap = f"{gap_minutes * 60 - 1} seconds 999999 microseconds"
-    sessions = (
+    parts = (
         _first_sightings(comments)
-        .groupBy("video_id", F.session_window("published_at", gap).alias("s"))
-        .agg(F.count("*").alias("comments"), F.collect_set("author_display_name").alias("names"))
-        .select(
-            "video_id", F.col("s.start").alias("session_start"),
-            (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-            "comments", F.size("names").cast("long").alias("authors"),
+        .groupBy("video_id", F.date_trunc("hour", "published_at").alias("hour"), F.session_window("published_at", gap).alias("s"))
+        .agg(
+            F.min("published_at").alias("first"), F.max("published_at").alias("last"),
+            F.count("*").alias("comments"), F.collect_set("author_display_name").alias("names"),
         )
+        .select("video_id", "first", "last", "comments", "names")
     )
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        sink.overwrite(batch, path)
+        sink.overwrite(batch, f"{path}_parts")
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(f"{path}_parts")
+        sink.overwrite(joined_sessions(stored, gap_minutes), path)
 
     return (
-        sessions.writeStream.outputMode("complete").foreachBatch(per_batch)
+        parts.writeStream.outputMode("complete").foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
