@@ -35,6 +35,8 @@ PERCENT = 85
 DEALS = 8
 # N-grams in one tile of the matrix product.
 TILE_GRAMS = 2_000_000
+# Block keys are compared in this many rounds, so that only a part of them is on disk at once.
+KEY_ROUNDS = 4
 # N-grams are called common by their count in about this many documents; at most
 # this many of them are sent to the tasks. Neither changes any result.
 COMMON_SAMPLE = 5_000
@@ -223,11 +225,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
     by_block = Window.partitionBy("block").orderBy("set_id")
     keyed = incidence.where("blocks is not null").select("set_id", F.explode("blocks").alias("block"))
-    shared = (
-        keyed.withColumn("before", F.lag("set_id").over(by_block)).withColumn("after", F.lead("set_id").over(by_block))
-        .where("before != set_id or after != set_id")
-    )
-    shared = stored(shared.join(sets, "set_id").select("block", "node", "size"), "ngram_join")
+    keyed = keyed.withColumn("round", F.pmod("block", F.lit(KEY_ROUNDS)))
+    shared = None
+    for number in range(KEY_ROUNDS):
+        met = (
+            keyed.where(F.col("round") == number).drop("round")
+            .withColumn("before", F.lag("set_id").over(by_block)).withColumn("after", F.lead("set_id").over(by_block))
+            .where("before != set_id or after != set_id")
+        )
+        met = stored(met.join(sets, "set_id").select("block", "node", "size"), "ngram_join")
+        shared = met if shared is None else shared.unionByName(met)
 
     # Candidates of each other form clusters: within a block, sets between two
     # of similar size are similar in size to both.
